@@ -162,5 +162,5 @@ def as_of_values(probes: DataFrame, versions: DataFrame, key_cols: list[str],
     # a bucket's own summary sorts after its probe mark, so only earlier buckets are carried in
     out = in_bucket.join(carried, key_cols + [bucket_col], "left")
     return out.select(*key_cols, "_probe",
-                      F.coalesce(F.col("_hit.v"), F.col("_carry.v")).alias("value"),
+                      F.when(F.col("_hit").isNotNull(), F.col("_hit.v")).otherwise(F.col("_carry.v")).alias("value"),
                       (F.col("_hit").isNotNull() | F.col("_carry").isNotNull()).alias("_found"))

@@ -1,0 +1,42 @@
+"""How many rows a stream would drop as too late under given watermark delays.
+
+A stream's watermark is the largest event time seen so far minus the delay. A
+row that arrives when its window has already closed (window end at or before the
+watermark) is dropped by an append-mode windowed aggregate. The running maximum
+over arrival order is computed without a global sort: per arrival-time bucket
+(one minute by default) in parallel, plus a prefix maximum over the per-bucket
+summary, which has one row per bucket.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window, functions as F
+
+
+def late_flags(rows: DataFrame, delay_ms: int, window_ms: int | None = None,
+               bucket_ms: int = 60_000) -> DataFrame:
+    """Add ``late`` to rows with ``_arrival_ms``, ``_tiebreak`` and event time ``_ms``."""
+    r = rows.filter(F.col("_ms").isNotNull()).withColumn(
+        "_ab", F.col("_arrival_ms") - F.pmod(F.col("_arrival_ms"), F.lit(bucket_ms)))
+    summary = r.groupBy("_ab").agg(F.max("_ms").alias("_bmax"))
+    prefix = summary.withColumn(
+        "_before", F.max("_bmax").over(Window.orderBy("_ab").rowsBetween(Window.unboundedPreceding, -1))
+    ).select("_ab", "_before")
+    w = (Window.partitionBy("_ab").orderBy("_arrival_ms", "_tiebreak")
+         .rowsBetween(Window.unboundedPreceding, -1))
+    seen = F.greatest(F.col("_before"), F.max("_ms").over(w))
+    watermark = seen - F.lit(delay_ms)
+    if window_ms:
+        closes = F.col("_ms") - F.pmod(F.col("_ms"), F.lit(window_ms)) + F.lit(window_ms)
+        late = closes <= watermark
+    else:
+        late = F.col("_ms") < watermark
+    return r.join(prefix, "_ab", "left").withColumn("late", F.coalesce(late, F.lit(False)))
+
+
+def drop_counts(job: str, source: str, rows: DataFrame, delay_ms: int, window_ms: int | None) -> DataFrame:
+    flagged = late_flags(rows, delay_ms, window_ms)
+    return flagged.agg(F.count(F.lit(1)).alias("rows"),
+                       F.sum(F.col("late").cast("bigint")).alias("dropped")).select(
+        F.lit(job).alias("job"), F.lit(source).alias("input"), "rows",
+        F.coalesce("dropped", F.lit(0)).cast("bigint").alias("dropped"), F.lit(delay_ms).alias("delay_ms"))

@@ -69,7 +69,7 @@ def detail_facts(routed: DataFrame) -> DataFrame:
 def payment_facts(routed: DataFrame) -> DataFrame:
     """Typed payment facts with ``callback_ms`` (null when callback_time is unreadable)."""
     return facts_of(routed, FACT_PAYMENT).select(
-        F.col("seq").alias("payment_seq"),
+        F.col("seq").alias("payment_seq"), F.col("received_at").alias("payment_received_at"),
         whole_number(_d("id")).alias("payment_id"),
         whole_number(_d("order_id")).alias("payment_order_id"),
         whole_number(_d("user_id")).alias("payment_user_id"),
@@ -171,7 +171,7 @@ def order_wide_rows(pairs: DataFrame, dims: DataFrame, as_of: str = DEFAULT_AS_O
         whole_number(F.col("spu_id")).alias("spu_id"), whole_number(F.col("tm_id")).alias("tm_id"),
         whole_number(F.col("category3_id")).alias("category3_id"),
         "spu_name", "tm_name", "category3_name",
-        "create_ms", "order_seq", "detail_seq", "detail_received_at")
+        "create_ms", "order_seq", "detail_seq", "order_received_at", "detail_received_at")
 
 
 def order_wide(pairs: DataFrame, dims: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:

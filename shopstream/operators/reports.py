@@ -76,7 +76,8 @@ def hourly_traffic(spark: SparkSession, visitor_stats: DataFrame, date=DEFAULT_D
     byh = visitors_by_hour(visitor_stats, date)
     j = _hours(spark).join(byh, F.col("_h") == F.col("hour"), "left")
     return j.select(F.lpad(F.col("_h").cast("string"), 2, "0").alias("hour"),
-                    *[_zero_if_null(F.col(c), "bigint").alias(c) for c in ["uv_ct", "pv_ct", "new_uv"]])
+                    *[_zero_if_null(F.col(c), "bigint").alias(c) for c in ["uv_ct", "pv_ct", "new_uv"]]
+                    ).orderBy("hour")
 
 
 def session_ratios(totals: DataFrame) -> DataFrame:

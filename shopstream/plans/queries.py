@@ -185,7 +185,7 @@ def hourly_gmv(spark: SparkSession, root: str, date=rp.DEFAULT_DATE) -> DataFram
     return hours.join(byh, F.col("_h") == F.col("_hh"), "left").select(
         F.lpad(F.col("_h").cast("string"), 2, "0").alias("hour"),
         F.coalesce(F.col("order_amount"), F.lit(0)).cast("decimal(28,2)").alias("order_amount"),
-        F.coalesce(F.col("order_ct"), F.lit(0)).cast("bigint").alias("order_ct"))
+        F.coalesce(F.col("order_ct"), F.lit(0)).cast("bigint").alias("order_ct")).orderBy("hour")
 
 
 def province_daily_orders(spark: SparkSession, root: str) -> DataFrame:
