@@ -59,3 +59,14 @@ def whole_int(text: Column) -> Column:
 def money(text: Column) -> Column:
     """Text of a JSON number -> exact DECIMAL(18,2); null when not numeric or out of range."""
     return text.try_cast("decimal(18,2)")
+
+
+def project_once(df, *cols: Column):
+    """Select ``cols`` so that filters on them stay above the projection.
+
+    Catalyst pushes a filter beneath a projection by inlining the projected
+    expressions into the condition, which would parse each JSON line again for
+    every reference. A one-element generator is a boundary filters do not cross,
+    so the expressions are evaluated once per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*cols))))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from shopstream.functions.jsontext import (CORRUPT, exact_object_map, is_json_object,
-                                           parse_struct, variant_string)
+                                           parse_struct, project_once, variant_string)
 
 CHANGE_SCHEMA = f"struct<table:variant,type:variant,data:map<string,string>,{CORRUPT}:string>"
 RULE_COLUMNS = ["source_table", "operate_type", "sink_type", "sink_table", "sink_columns",
@@ -41,8 +41,9 @@ def parse_changes(feed: DataFrame) -> DataFrame:
               .when(op.isNull(), F.lit("no_type"))
               .when(data.isNull() | ~has_value, F.lit("empty_data")))
     operation = F.when(op == "bootstrap-insert", F.lit("insert")).otherwise(op)
-    return parsed.select(
-        "seq", "received_at", reason.alias("reason"), table.alias("table_name"),
+    return project_once(
+        parsed,
+        F.col("seq"), F.col("received_at"), reason.alias("reason"), table.alias("table_name"),
         operation.alias("operation"),
         F.when(reason.isNull(), exact_object_map(F.col("line"), "$.data", data)).alias("data"))
 

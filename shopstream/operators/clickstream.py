@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from shopstream.functions.jsontext import (CORRUPT, is_json_object, parse_struct, variant_string,
-                                           whole_int, whole_number)
+from shopstream.functions.jsontext import (CORRUPT, is_json_object, parse_struct, project_once,
+                                           variant_string, whole_int, whole_number)
 from shopstream.functions.timefmt import local_date
 
 LOG_SCHEMA = (
@@ -42,8 +42,9 @@ def parse_events(raw: DataFrame) -> DataFrame:
               .when(~is_json_object(F.col("line"), j), F.lit(REASON_BAD_JSON))
               .when(mid.isNull() | (mid == ""), F.lit(REASON_NO_DEVICE))
               .when(j["ts"].isNull(), F.lit(REASON_NO_TIME)))
-    return parsed.select(
-        "received_at", "line", reason.alias("reason"), mid.alias("mid"),
+    return project_once(
+        parsed,
+        F.col("received_at"), F.col("line"), reason.alias("reason"), mid.alias("mid"),
         j["common"]["uid"].alias("uid"), j["common"]["is_new"].alias("is_new"),
         j["common"]["vc"].alias("vc"), j["common"]["ch"].alias("ch"), j["common"]["ar"].alias("ar"),
         j["ts"].alias("ts"), j["start"].alias("start"), j["page"].alias("page"),

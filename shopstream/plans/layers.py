@@ -1,117 +1,139 @@
 """The warehouse layers built from the raw tables under one root folder.
 
-Each function reads the raw tables it needs and returns a lazy DataFrame; the
-query functions in :mod:`shopstream.plans.queries` compose them.
+:class:`Warehouse` builds each layer at most once per job. A layer that several
+later stages read (parsed events, routed change records, dimensions, order-wide
+rows) is written once to the shared checkpoint folder and read back, the way the
+layers of a streaming deployment exchange data through stored topics, instead of
+re-scanning and re-parsing the raw feeds for every consumer.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.operators import cdc, clickstream as cs, dimensions as dm, orders as od, stats as st
+from shopstream.operators.keywords import explode_keywords, product_keyword_stats, search_keyword_stats
+from shopstream.session import materialize
 from shopstream.sources import tables as tb
 
 
-# ---------------------------------------------------------------- behaviour log
-
-def events(spark: SparkSession, root: str) -> DataFrame:
-    """Valid parsed events, with ``line`` kept for arrival tie-breaks."""
-    return cs.valid_events(tb.app_log(spark, root))
-
-
-def repaired_events(spark: SparkSession, root: str) -> DataFrame:
-    return cs.with_repaired_is_new(events(spark, root))
-
-
-def pages(spark: SparkSession, root: str) -> DataFrame:
-    """Page events with is_new as sent."""
-    return cs.page_events(events(spark, root))
+class Warehouse:
+    """Lazily built layers of one job over the raw tables in ``root``.
 
+    ``store_shared`` (default True) stores layers read by several stages; turn it
+    off to keep one fully lazy plan.
+    """
 
-def repaired_pages(spark: SparkSession, root: str) -> DataFrame:
-    return cs.page_events(repaired_events(spark, root))
+    def __init__(self, spark: SparkSession, root: str, store_shared: bool = True,
+                 as_of: str = od.DEFAULT_AS_OF):
+        self.spark, self.root, self.store_shared, self.as_of = spark, root, store_shared, as_of
 
+    def _shared(self, df: DataFrame) -> DataFrame:
+        return materialize(df) if self.store_shared else df
 
-def unique_visits(spark: SparkSession, root: str) -> DataFrame:
-    return cs.daily_unique_visits(cs.entry_pages(repaired_pages(spark, root)))
+    # behaviour log
+    @cached_property
+    def events(self) -> DataFrame:
+        return self._shared(cs.valid_events(tb.app_log(self.spark, self.root)))
 
+    @cached_property
+    def pages(self) -> DataFrame:
+        """Page events with is_new as sent."""
+        return cs.page_events(self.events)
 
-def bounce_rows(spark: SparkSession, root: str, within_ms: int = 5000) -> DataFrame:
-    return cs.bounces(repaired_pages(spark, root), within_ms)
+    @cached_property
+    def repaired_pages(self) -> DataFrame:
+        return self._shared(cs.page_events(cs.with_repaired_is_new(self.events)))
 
+    @cached_property
+    def unique_visits(self) -> DataFrame:
+        return cs.daily_unique_visits(cs.entry_pages(self.repaired_pages))
 
-def visitor_measures(spark: SparkSession, root: str) -> DataFrame:
-    rp = repaired_pages(spark, root)
-    visits = cs.daily_unique_visits(cs.entry_pages(rp))
-    return st.visitor_measures(rp, visits, cs.bounces(rp))
+    def bounce_rows(self, within_ms: int = 5000) -> DataFrame:
+        return cs.bounces(self.repaired_pages, within_ms)
 
+    # change feed
+    @cached_property
+    def rule_history(self) -> DataFrame:
+        return cdc.rule_history(tb.table_process(self.spark, self.root), tb.rule_changes(self.spark, self.root))
 
-# ---------------------------------------------------------------- change feed
+    @cached_property
+    def routed(self) -> DataFrame:
+        clean = cdc.clean_db_changes(tb.change_feed(self.spark, self.root))
+        return self._shared(cdc.route_db_changes(clean, self.rule_history))
 
-def rule_history(spark: SparkSession, root: str) -> DataFrame:
-    return cdc.rule_history(tb.table_process(spark, root), tb.rule_changes(spark, root))
+    @cached_property
+    def dims(self) -> DataFrame:
+        return self._shared(dm.maintain_dim_tables(self.routed))
 
+    @cached_property
+    def order_pairs(self) -> DataFrame:
+        return od.order_detail_pairs(od.order_facts(self.routed), od.detail_facts(self.routed))
 
-def routed(spark: SparkSession, root: str) -> DataFrame:
-    clean = cdc.clean_db_changes(tb.change_feed(spark, root))
-    return cdc.route_db_changes(clean, rule_history(spark, root))
+    @cached_property
+    def order_wide_rows(self) -> DataFrame:
+        return self._shared(od.order_wide_rows(self.order_pairs, self.dims, self.as_of))
 
+    @cached_property
+    def payment_wide_rows(self) -> DataFrame:
+        return od.payment_wide_rows(od.payment_facts(self.routed), self.order_wide_rows)
 
-def dims(spark: SparkSession, root: str) -> DataFrame:
-    return dm.maintain_dim_tables(routed(spark, root))
+    # statistics
+    @cached_property
+    def visitor_measures(self) -> DataFrame:
+        return st.visitor_measures(self.repaired_pages, self.unique_visits, self.bounce_rows())
 
+    def visitor_stats(self, size_ms: int = st.TEN_SECONDS_MS) -> DataFrame:
+        return st.visitor_stats(self.visitor_measures, size_ms)
 
-def order_pairs(spark: SparkSession, root: str) -> DataFrame:
-    r = routed(spark, root)
-    return od.order_detail_pairs(od.order_facts(r), od.detail_facts(r))
+    @cached_property
+    def product_measures(self) -> DataFrame:
+        p, r = self.pages, self.routed
+        return st.product_measures(
+            st.click_measures(p), st.display_measures(cs.display_rows(p)), st.favor_measures(r),
+            st.cart_measures(r), st.refund_measures(r), st.comment_measures(r),
+            st.order_measures(self.order_wide_rows), st.payment_measures(self.payment_wide_rows))
 
+    def product_stats(self, size_ms: int = st.TEN_SECONDS_MS) -> DataFrame:
+        return st.product_stats(self.product_measures, self.dims, size_ms)
 
-def order_wide_rows(spark: SparkSession, root: str, as_of: str = od.DEFAULT_AS_OF) -> DataFrame:
-    r = routed(spark, root)
-    pairs = od.order_detail_pairs(od.order_facts(r), od.detail_facts(r))
-    return od.order_wide_rows(pairs, dm.maintain_dim_tables(r), as_of)
+    def province_stats(self, size_ms: int = st.TEN_SECONDS_MS) -> DataFrame:
+        return st.province_stats(self.order_wide_rows, size_ms)
 
+    @cached_property
+    def search_keyword_rows(self) -> DataFrame:
+        return explode_keywords(cs.search_phrases(self.pages))
 
-def payment_wide_rows(spark: SparkSession, root: str) -> DataFrame:
-    r = routed(spark, root)
-    pairs = od.order_detail_pairs(od.order_facts(r), od.detail_facts(r))
-    ow = od.order_wide_rows(pairs, dm.maintain_dim_tables(r))
-    return od.payment_wide_rows(od.payment_facts(r), ow)
+    def keyword_stats(self) -> DataFrame:
+        """Search keyword statistics and product keyword rows: the keyword statistics table."""
+        return (search_keyword_stats(self.search_keyword_rows)
+                .unionByName(product_keyword_stats(self.product_stats())))
 
 
-# ---------------------------------------------------------------- statistics
+# Single-consumer shortcuts: one lazy plan, nothing stored.
 
-def product_measures(spark: SparkSession, root: str) -> DataFrame:
-    p = pages(spark, root)
-    r = routed(spark, root)
-    pairs = od.order_detail_pairs(od.order_facts(r), od.detail_facts(r))
-    ow = od.order_wide_rows(pairs, dm.maintain_dim_tables(r))
-    pw = od.payment_wide_rows(od.payment_facts(r), ow)
-    return st.product_measures(
-        st.click_measures(p), st.display_measures(cs.display_rows(p)), st.favor_measures(r),
-        st.cart_measures(r), st.refund_measures(r), st.comment_measures(r), st.order_measures(ow),
-        st.payment_measures(pw))
+def events(spark: SparkSession, root: str) -> DataFrame:
+    return cs.valid_events(tb.app_log(spark, root))
 
 
-def product_stats(spark: SparkSession, root: str, size_ms: int = st.TEN_SECONDS_MS) -> DataFrame:
-    return st.product_stats(product_measures(spark, root), dims(spark, root), size_ms)
+def pages(spark: SparkSession, root: str) -> DataFrame:
+    return cs.page_events(events(spark, root))
 
 
-def province_stats(spark: SparkSession, root: str, size_ms: int = st.TEN_SECONDS_MS) -> DataFrame:
-    return st.province_stats(order_wide_rows(spark, root), size_ms)
+def repaired_events(spark: SparkSession, root: str) -> DataFrame:
+    return cs.with_repaired_is_new(events(spark, root))
 
 
-def visitor_stats(spark: SparkSession, root: str, size_ms: int = st.TEN_SECONDS_MS) -> DataFrame:
-    return st.visitor_stats(visitor_measures(spark, root), size_ms)
+def repaired_pages(spark: SparkSession, root: str) -> DataFrame:
+    return cs.page_events(repaired_events(spark, root))
 
 
-def search_keyword_rows(spark: SparkSession, root: str) -> DataFrame:
-    from shopstream.operators.keywords import explode_keywords
-    return explode_keywords(cs.search_phrases(pages(spark, root)))
+def rule_history(spark: SparkSession, root: str) -> DataFrame:
+    return cdc.rule_history(tb.table_process(spark, root), tb.rule_changes(spark, root))
 
 
-def keyword_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Union of search keyword statistics and product keyword rows (the keyword statistics table)."""
-    from shopstream.operators.keywords import product_keyword_stats, search_keyword_stats
-    return (search_keyword_stats(search_keyword_rows(spark, root))
-            .unionByName(product_keyword_stats(product_stats(spark, root))))
+def routed(spark: SparkSession, root: str) -> DataFrame:
+    clean = cdc.clean_db_changes(tb.change_feed(spark, root))
+    return cdc.route_db_changes(clean, rule_history(spark, root))

@@ -12,6 +12,7 @@ from shopstream.functions.timefmt import DAY_MS, day_text_of_param, local_date
 from shopstream.operators import cdc, clickstream as cs, dimensions as dm, keywords as kw
 from shopstream.operators import orders as od, reports as rp, stats as st
 from shopstream.plans import layers as L
+from shopstream.plans.layers import Warehouse
 from shopstream.sources import tables as tb
 
 # ---------------------------------------------------------------- change feed
@@ -35,7 +36,7 @@ def route_db_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def maintain_dim_tables(spark: SparkSession, root: str) -> DataFrame:
-    return L.dims(spark, root).select("dim_table", "id", "column_name", "value")
+    return Warehouse(spark, root, store_shared=False).dims.select("dim_table", "id", "column_name", "value")
 
 
 def dim_table_schemas(spark: SparkSession, root: str) -> DataFrame:
@@ -43,7 +44,7 @@ def dim_table_schemas(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookup_dim(spark: SparkSession, root: str, dim_table: str = "dim_sku_info", **equals: str) -> DataFrame:
-    return dm.lookup_dim(L.dims(spark, root), dim_table, **(equals or {"tm_id": "3"}))
+    return dm.lookup_dim(Warehouse(spark, root, store_shared=False).dims, dim_table, **(equals or {"tm_id": "3"}))
 
 
 def routing_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -99,7 +100,7 @@ def search_phrases(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_unique_visits(spark: SparkSession, root: str) -> DataFrame:
-    return L.unique_visits(spark, root).select("mid", "visit_date", "ts", "page_id", "is_new", "vc", "ch", "ar")
+    return Warehouse(spark, root, store_shared=False).unique_visits.select("mid", "visit_date", "ts", "page_id", "is_new", "vc", "ch", "ar")
 
 
 def first_seen_visits(spark: SparkSession, root: str) -> DataFrame:
@@ -112,7 +113,7 @@ def first_seen_visits_filter(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_jump_detail(spark: SparkSession, root: str, within_ms: int = 5000) -> DataFrame:
-    return L.bounce_rows(spark, root, within_ms).select("mid", "ts", "page_id", "is_new")
+    return Warehouse(spark, root, store_shared=False).bounce_rows(within_ms).select("mid", "ts", "page_id", "is_new")
 
 
 def approx_daily_uv(spark: SparkSession, root: str, lg_config_k: int = 14) -> DataFrame:
@@ -127,21 +128,20 @@ def approx_daily_uv(spark: SparkSession, root: str, lg_config_k: int = 14) -> Da
 # ---------------------------------------------------------------- orders
 
 def order_detail_join(spark: SparkSession, root: str) -> DataFrame:
-    return od.order_detail_join(L.order_pairs(spark, root))
+    return od.order_detail_join(Warehouse(spark, root).order_pairs)
 
 
 def order_wide(spark: SparkSession, root: str, as_of: str = od.DEFAULT_AS_OF) -> DataFrame:
-    return L.order_wide_rows(spark, root, as_of).select(*od.ORDER_WIDE_COLUMNS)
+    return Warehouse(spark, root, as_of=as_of).order_wide_rows.select(*od.ORDER_WIDE_COLUMNS)
 
 
 def payment_wide(spark: SparkSession, root: str) -> DataFrame:
-    return L.payment_wide_rows(spark, root).select(*od.PAYMENT_WIDE_COLUMNS)
+    return Warehouse(spark, root).payment_wide_rows.select(*od.PAYMENT_WIDE_COLUMNS)
 
 
 def order_wide_as_of_arrival(spark: SparkSession, root: str, as_of: str = od.DEFAULT_AS_OF) -> DataFrame:
-    r = L.routed(spark, root)
-    pairs = od.order_detail_pairs(od.order_facts(r), od.detail_facts(r))
-    return od.order_wide_as_of_arrival(pairs, r, as_of)
+    w = Warehouse(spark, root)
+    return od.order_wide_as_of_arrival(w.order_pairs, w.routed, as_of)
 
 
 BACKFILL_COLUMNS = ["sku_name", "spu_name", "tm_name", "category3_name", "province_name",
@@ -151,25 +151,22 @@ BACKFILL_COLUMNS = ["sku_name", "spu_name", "tm_name", "category3_name", "provin
 def backfill_wide(spark: SparkSession, root: str) -> DataFrame:
     """Order-wide lines as seen at arrival, with attributes still missing then filled from
     the final order-wide row of the same line (same order and line facts)."""
-    r = L.routed(spark, root)
-    pairs = od.order_detail_pairs(od.order_facts(r), od.detail_facts(r))
-    arrival = od.order_wide_as_of_arrival_keyed(pairs, r)
-    final = od.order_wide_rows(pairs, dm.maintain_dim_tables(r)).select(
+    w = Warehouse(spark, root)
+    arrival = od.order_wide_as_of_arrival_keyed(w.order_pairs, w.routed)
+    final = w.order_wide_rows.select(
         "order_seq", "detail_seq", *BACKFILL_COLUMNS)
     filled = od.backfill_wide(arrival, final, ["order_seq", "detail_seq"], BACKFILL_COLUMNS)
     return filled.select("detail_id", "order_id", "sku_id", *BACKFILL_COLUMNS)
 
 
 def unjoined_order_lines(spark: SparkSession, root: str) -> DataFrame:
-    r = L.routed(spark, root)
+    r = Warehouse(spark, root).routed
     return od.unjoined_order_lines(od.order_facts(r), od.detail_facts(r))
 
 
 def unjoined_payments(spark: SparkSession, root: str) -> DataFrame:
-    r = L.routed(spark, root)
-    pairs = od.order_detail_pairs(od.order_facts(r), od.detail_facts(r))
-    ow = od.order_wide_rows(pairs, dm.maintain_dim_tables(r))
-    return od.unjoined_payments(od.payment_facts(r), ow)
+    w = Warehouse(spark, root)
+    return od.unjoined_payments(od.payment_facts(w.routed), w.order_wide_rows)
 
 
 def _ow_day(ow: DataFrame) -> DataFrame:
@@ -178,7 +175,7 @@ def _ow_day(ow: DataFrame) -> DataFrame:
 
 def hourly_gmv(spark: SparkSession, root: str, date=rp.DEFAULT_DATE) -> DataFrame:
     day = day_text_of_param(date)
-    ow = L.order_wide_rows(spark, root).filter(F.col("create_date") == day)
+    ow = Warehouse(spark, root).order_wide_rows.filter(F.col("create_date") == day)
     byh = ow.groupBy(F.col("create_hour").cast("int").alias("_hh")).agg(
         F.sum("split_total_amount").alias("order_amount"), F.count_distinct("order_id").alias("order_ct"))
     hours = spark.range(24).select(F.col("id").cast("int").alias("_h"))
@@ -189,7 +186,7 @@ def hourly_gmv(spark: SparkSession, root: str, date=rp.DEFAULT_DATE) -> DataFram
 
 
 def province_daily_orders(spark: SparkSession, root: str) -> DataFrame:
-    ow = _ow_day(L.order_wide_rows(spark, root))
+    ow = _ow_day(Warehouse(spark, root).order_wide_rows)
     lvl1 = ow.groupBy("day", "province_id", "order_id").agg(
         F.sum("split_total_amount").alias("_amt"), F.max("province_name").alias("_name"))
     return lvl1.groupBy("day", "province_id").agg(
@@ -198,10 +195,8 @@ def province_daily_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payment_conversion(spark: SparkSession, root: str) -> DataFrame:
-    r = L.routed(spark, root)
-    pairs = od.order_detail_pairs(od.order_facts(r), od.detail_facts(r))
-    ow = od.order_wide_rows(pairs, dm.maintain_dim_tables(r))
-    pw = od.payment_wide_rows(od.payment_facts(r), ow)
+    w = Warehouse(spark, root)
+    ow, pw = w.order_wide_rows, w.payment_wide_rows
     orders = _ow_day(ow).groupBy("day").agg(F.count_distinct("order_id").alias("orders"))
     paid = (pw.withColumn("day", local_date(F.col("create_ms"))).groupBy("day")
             .agg(F.count_distinct("order_id").alias("paid_orders"),
@@ -213,7 +208,7 @@ def payment_conversion(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_by_age_gender(spark: SparkSession, root: str) -> DataFrame:
-    ow = _ow_day(L.order_wide_rows(spark, root)).withColumn(
+    ow = _ow_day(Warehouse(spark, root).order_wide_rows).withColumn(
         "age_band", (F.floor(F.col("user_age") / 10) * 10).cast("int"))
     return ow.groupBy("day", "user_gender", "age_band").agg(
         F.sum("split_total_amount").cast("decimal(28,2)").alias("order_amount"),
@@ -223,47 +218,47 @@ def sales_by_age_gender(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- statistics
 
 def product_stats(spark: SparkSession, root: str) -> DataFrame:
-    return L.product_stats(spark, root)
+    return Warehouse(spark, root).product_stats()
 
 
 def daily_product_stats(spark: SparkSession, root: str) -> DataFrame:
-    return L.product_stats(spark, root, DAY_MS)
+    return Warehouse(spark, root).product_stats(DAY_MS)
 
 
 def province_stats(spark: SparkSession, root: str) -> DataFrame:
-    return L.province_stats(spark, root)
+    return Warehouse(spark, root).province_stats()
 
 
 def visitor_stats(spark: SparkSession, root: str) -> DataFrame:
-    return L.visitor_stats(spark, root)
+    return Warehouse(spark, root).visitor_stats()
 
 
 def daily_visitor_stats(spark: SparkSession, root: str) -> DataFrame:
-    return L.visitor_stats(spark, root, DAY_MS)
+    return Warehouse(spark, root).visitor_stats(DAY_MS)
 
 
 def explode_keywords(spark: SparkSession, root: str) -> DataFrame:
-    return L.search_keyword_rows(spark, root)
+    return Warehouse(spark, root, store_shared=False).search_keyword_rows
 
 
 def search_keyword_stats(spark: SparkSession, root: str) -> DataFrame:
-    return kw.search_keyword_stats(L.search_keyword_rows(spark, root))
+    return kw.search_keyword_stats(Warehouse(spark, root, store_shared=False).search_keyword_rows)
 
 
 def daily_search_keywords(spark: SparkSession, root: str) -> DataFrame:
-    return kw.search_keyword_stats(L.search_keyword_rows(spark, root), DAY_MS)
+    return kw.search_keyword_stats(Warehouse(spark, root, store_shared=False).search_keyword_rows, DAY_MS)
 
 
 def unpivot_actions(spark: SparkSession, root: str) -> DataFrame:
-    return kw.unpivot_actions(L.product_stats(spark, root))
+    return kw.unpivot_actions(Warehouse(spark, root).product_stats())
 
 
 def product_keyword_stats(spark: SparkSession, root: str) -> DataFrame:
-    return kw.product_keyword_stats(L.product_stats(spark, root))
+    return kw.product_keyword_stats(Warehouse(spark, root).product_stats())
 
 
 def sku_daily_funnel(spark: SparkSession, root: str) -> DataFrame:
-    d = L.product_stats(spark, root, DAY_MS)
+    d = Warehouse(spark, root).product_stats(DAY_MS)
 
     def rate(num: str, den: str):
         return F.when(F.col(den) != 0, F.col(num).cast("double") / F.col(den).cast("double"))
@@ -275,11 +270,12 @@ def sku_daily_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per local day: order revenue in order-wide rows, product statistics and province statistics."""
-    ow = _ow_day(L.order_wide_rows(spark, root))
+    w = Warehouse(spark, root)
+    ow = _ow_day(w.order_wide_rows)
     a = ow.groupBy("day").agg(F.sum(F.coalesce("split_total_amount", F.lit(0))).alias("order_wide_amount"))
-    ps = L.product_stats(spark, root).groupBy(F.to_date(F.substring("stt", 1, 10)).alias("day")).agg(
+    ps = w.product_stats().groupBy(F.to_date(F.substring("stt", 1, 10)).alias("day")).agg(
         F.sum(F.coalesce("order_amount", F.lit(0))).alias("product_amount"))
-    pv = L.province_stats(spark, root).groupBy(F.to_date(F.substring("stt", 1, 10)).alias("day")).agg(
+    pv = w.province_stats().groupBy(F.to_date(F.substring("stt", 1, 10)).alias("day")).agg(
         F.sum(F.coalesce("order_amount", F.lit(0))).alias("province_amount"))
     j = a.join(ps, "day", "left").join(pv, "day", "left")
     return j.select("day", *[F.coalesce(F.col(c), F.lit(0)).cast("decimal(28,2)").alias(c)
@@ -289,56 +285,56 @@ def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def daily_gmv(spark: SparkSession, root: str, date=rp.DEFAULT_DATE) -> DataFrame:
-    return rp.daily_gmv(L.product_stats(spark, root), date)
+    return rp.daily_gmv(Warehouse(spark, root).product_stats(), date)
 
 
 def province_amounts(spark: SparkSession, root: str, date=rp.DEFAULT_DATE) -> DataFrame:
-    return rp.province_amounts(L.province_stats(spark, root), date)
+    return rp.province_amounts(Warehouse(spark, root).province_stats(), date)
 
 
 def new_vs_returning(spark: SparkSession, root: str, date=rp.DEFAULT_DATE) -> DataFrame:
-    return rp.new_vs_returning(spark, L.visitor_stats(spark, root), date)
+    return rp.new_vs_returning(spark, Warehouse(spark, root).visitor_stats(), date)
 
 
 def daily_session_ratios(spark: SparkSession, root: str) -> DataFrame:
-    return rp.daily_session_ratios(L.visitor_stats(spark, root))
+    return rp.daily_session_ratios(Warehouse(spark, root).visitor_stats())
 
 
 def hourly_traffic(spark: SparkSession, root: str, date=rp.DEFAULT_DATE) -> DataFrame:
-    return rp.hourly_traffic(spark, L.visitor_stats(spark, root), date)
+    return rp.hourly_traffic(spark, Warehouse(spark, root).visitor_stats(), date)
 
 
 def visitors_by_new_flag(spark: SparkSession, root: str, date=rp.DEFAULT_DATE) -> DataFrame:
-    return rp.visitors_by_new_flag(L.visitor_stats(spark, root), date)
+    return rp.visitors_by_new_flag(Warehouse(spark, root).visitor_stats(), date)
 
 
 def visitors_by_hour(spark: SparkSession, root: str, date=rp.DEFAULT_DATE) -> DataFrame:
-    return rp.visitors_by_hour(L.visitor_stats(spark, root), date)
+    return rp.visitors_by_hour(Warehouse(spark, root).visitor_stats(), date)
 
 
 def daily_pv(spark: SparkSession, root: str, date=rp.DEFAULT_DATE) -> DataFrame:
-    return rp.daily_pv(L.visitor_stats(spark, root), date)
+    return rp.daily_pv(Warehouse(spark, root).visitor_stats(), date)
 
 
 def daily_uv(spark: SparkSession, root: str, date=rp.DEFAULT_DATE) -> DataFrame:
-    return rp.daily_uv(L.visitor_stats(spark, root), date)
+    return rp.daily_uv(Warehouse(spark, root).visitor_stats(), date)
 
 
 def top_spu(spark: SparkSession, root: str, date=rp.DEFAULT_DATE, limit: int = 10) -> DataFrame:
-    return rp.top_spu(L.product_stats(spark, root), date, limit)
+    return rp.top_spu(Warehouse(spark, root).product_stats(), date, limit)
 
 
 def top_category(spark: SparkSession, root: str, date=rp.DEFAULT_DATE, limit: int = 4) -> DataFrame:
-    return rp.top_category(L.product_stats(spark, root), date, limit)
+    return rp.top_category(Warehouse(spark, root).product_stats(), date, limit)
 
 
 def top_trademark(spark: SparkSession, root: str, date=rp.DEFAULT_DATE, limit: int = 20) -> DataFrame:
-    return rp.top_trademark(L.product_stats(spark, root), date, limit)
+    return rp.top_trademark(Warehouse(spark, root).product_stats(), date, limit)
 
 
 def top_keywords(spark: SparkSession, root: str, date=rp.DEFAULT_DATE, limit: int = 20) -> DataFrame:
-    return rp.top_keywords(L.keyword_stats(spark, root), date, limit)
+    return rp.top_keywords(Warehouse(spark, root).keyword_stats(), date, limit)
 
 
 def top_keywords_by_score(spark: SparkSession, root: str, date=rp.DEFAULT_DATE, limit: int = 20) -> DataFrame:
-    return rp.top_keywords(L.keyword_stats(spark, root), date, limit, rank_by="score")
+    return rp.top_keywords(Warehouse(spark, root).keyword_stats(), date, limit, rank_by="score")

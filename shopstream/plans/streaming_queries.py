@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shopstream.functions.jsontext import whole_number
 from shopstream.functions.timefmt import parse_local_ms
-from shopstream.operators import clickstream as cs, dimensions as dm, orders as od
+from shopstream.operators import clickstream as cs
 from shopstream.operators.keywords import explode_keywords
 from shopstream.operators.lateness import drop_counts
 from shopstream.operators.orders import facts_of
-from shopstream.plans import layers as L
+from shopstream.plans.layers import Warehouse
 from shopstream.session import job_folder
 from shopstream.sources import tables as tb
 from shopstream.sources.archive import archive_raw_log, read_archive
@@ -54,14 +54,13 @@ def late_row_drops(spark: SparkSession, root: str) -> DataFrame:
     Arrival order is received_at (then line or seq); joined rows arrive with their
     later side. One row per (job, input) with the input rows and the dropped rows.
     """
-    ev = L.repaired_events(spark, root)
-    pages = cs.page_events(ev)
-    visits = cs.daily_unique_visits(cs.entry_pages(pages))
-    bounce = cs.bounces(pages)
-    r = L.routed(spark, root)
-    pairs = od.order_detail_pairs(od.order_facts(r), od.detail_facts(r))
-    ow = od.order_wide_rows(pairs, dm.maintain_dim_tables(r))
-    pw = od.payment_wide_rows(od.payment_facts(r), ow)
+    w = Warehouse(spark, root)
+    pages = w.repaired_pages
+    visits = w.unique_visits
+    bounce = w.bounce_rows()
+    r = w.routed
+    ow = w.order_wide_rows
+    pw = w.payment_wide_rows
     ow_arrival = F.greatest(F.col("order_received_at"), F.col("detail_received_at"))
     line = F.col("line")
     parts = [

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopstream.operators import clickstream as cs
-from shopstream.plans import layers as L, queries as Q
+from shopstream.plans import queries as Q
+from shopstream.plans.layers import Warehouse
 from shopstream.plans.oracles import ORACLE_SQL
 from shopstream.sources import tables as tb
 
@@ -55,7 +56,7 @@ def test_routing_audit_sums_to_input(spark, root):
 
 
 def test_revenue_agrees_across_statistics(spark, root):
-    ow = L.order_wide_rows(spark, root)
+    ow = Warehouse(spark, root).order_wide_rows
     if ow.filter(F.col("sku_id").isNull()).count():
         pytest.skip("some order lines have no sku id")
     for r in Q.revenue_reconciliation(spark, root).collect():
