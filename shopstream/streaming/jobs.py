@@ -230,3 +230,71 @@ def product_stats(spark: SparkSession, log_out: str, facts: str, order_wide_out:
 def read_stats(spark: SparkSession, out: str) -> DataFrame:
     """All committed statistics rows written by a stats stage."""
     return spark.read.parquet(out).drop("batch_id")
+
+
+# ---------------------------------------------------------------- more statistics streams
+
+def _stats_writer(spark: SparkSession, out: str, select):
+    """foreachBatch writer formatting window texts, stamping a write time and partitioning by local day."""
+    writer = _batch_writer(out, ["dt"])
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        start_ms = F.unix_millis(F.col("w.start"))
+        rows = (batch.withColumn("stt", local_text(start_ms))
+                .withColumn("edt", local_text(F.unix_millis(F.col("w.end")))))
+        writer(rows.select(*select, F.current_timestamp().alias("ts"), local_date(start_ms).alias("dt")), batch_id)
+    return process
+
+
+def province_stats(spark: SparkSession, order_wide_out: str, out: str, checkpoint: str,
+                   delay: str = "0 seconds", size: str = "10 seconds", trigger: dict | None = None):
+    """Distinct orders and revenue per window and province from the order-wide topic."""
+    ow = (read_file_topic(spark, order_wide_out, _order_wide_schema(spark, order_wide_out))
+          .withColumn("event_time", F.timestamp_millis("create_ms")).withWatermark("event_time", delay))
+    keys = [F.col("province_id"), F.col("province_name"), F.col("province_area_code").alias("area_code"),
+            F.col("province_iso_code").alias("iso_code"), F.col("province_3166_2_code").alias("iso_3166_2")]
+    agg = ow.groupBy(F.window("event_time", size).alias("w"), *keys).agg(
+        F.sum("split_total_amount").cast("decimal(28,2)").alias("order_amount"),
+        F.size(F.collect_set("order_id")).cast("bigint").alias("order_count"))
+    return (agg.writeStream.outputMode("append")
+            .foreachBatch(_stats_writer(spark, out, st.PROVINCE_STATS_COLUMNS))
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
+def search_keyword_stats(spark: SparkSession, log_out: str, out: str, checkpoint: str,
+                         delay: str = "2 seconds", size: str = "10 seconds", trigger: dict | None = None):
+    """Search keyword counts per window from the page topic, timed at ts cut to seconds."""
+    from shopstream.operators.keywords import explode_keywords
+    log = read_file_topic(spark, log_out, spark.read.parquet(log_out).schema)
+    words = explode_keywords(cs.search_phrases(log.filter(F.col("stream") == "page")))
+    timed = (words.withColumn("event_time", F.timestamp_seconds(F.floor(F.col("ts") / 1000)))
+             .withWatermark("event_time", delay))
+    agg = timed.groupBy(F.window("event_time", size).alias("w"), "keyword").agg(F.count(F.lit(1)).alias("ct"))
+    select = ["keyword", "ct", F.lit("SEARCH").alias("source"), "stt", "edt"]
+    return (agg.writeStream.outputMode("append").foreachBatch(_stats_writer(spark, out, select))
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
+def daily_unique_visits(spark: SparkSession, log_out: str, out: str, checkpoint: str,
+                        delay: str = "3 seconds", trigger: dict | None = None):
+    """The earliest entry page per device and local day, emitted once the day closes.
+
+    A per-(device, local day) window aggregate keeps only the current minimum as
+    state and drops it when the day's window closes, so late arrivals within the
+    delay still give the earliest page, as in batch.
+    """
+    log = read_file_topic(spark, log_out, spark.read.parquet(log_out).schema)
+    entries = (log.filter((F.col("stream") == "page") & cs.is_entry(F.col("last_page_id")))
+               .withColumn("event_time", F.timestamp_millis("ts")).withWatermark("event_time", delay))
+    day = F.window("event_time", "1 day", "1 day", "16 hours").alias("w")
+    first = entries.groupBy(day, "mid").agg(
+        F.min(F.struct("ts", "received_at", "line", "page_id", "is_new", "vc", "ch", "ar")).alias("f"))
+    writer = _batch_writer(out)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        writer(batch.select("mid", local_date(F.unix_millis(F.col("w.start"))).alias("visit_date"),
+                            *[F.col("f")[c].alias(c) for c in ["ts", "page_id", "is_new", "vc", "ch", "ar"]]),
+               batch_id)
+
+    return (first.writeStream.outputMode("append").foreachBatch(process)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
