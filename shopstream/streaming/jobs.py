@@ -298,3 +298,13 @@ def daily_unique_visits(spark: SparkSession, log_out: str, out: str, checkpoint:
 
     return (first.writeStream.outputMode("append").foreachBatch(process)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
+def bounces(spark: SparkSession, log_out: str, out: str, checkpoint: str, within_ms: int = 5000,
+            delay: str = "3 seconds", trigger: dict | None = None):
+    """The bounce stream: entry pages with no next page of the device within ``within_ms``."""
+    from shopstream.streaming.state import stream_bounces
+    log = read_file_topic(spark, log_out, spark.read.parquet(log_out).schema)
+    rows = stream_bounces(log.filter(F.col("stream") == "page"), within_ms, delay)
+    return (rows.writeStream.outputMode("append").foreachBatch(_batch_writer(out))
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
