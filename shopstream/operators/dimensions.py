@@ -90,6 +90,17 @@ def lookup_dim(dims: DataFrame, dim_table: str = "dim_sku_info", **equals: str)
             .agg(F.map_from_entries(F.collect_list(F.struct("column_name", "value"))).alias("row")))
 
 
+# The dimension columns the order-wide and product tables read, per dimension table.
+ENRICHMENT_COLUMNS = {
+    "dim_sku_info": ["sku_name", "price", "spu_id", "tm_id", "category3_id"],
+    "dim_spu_info": ["spu_name"],
+    "dim_base_trademark": ["tm_name"],
+    "dim_base_category3": ["name"],
+    "dim_base_province": ["name", "area_code", "iso_code", "iso_3166_2"],
+    "dim_user_info": ["birthday", "gender"],
+}
+
+
 def dim_wide(dims: DataFrame, dim_table: str, columns: list[str]) -> DataFrame:
     """One row per id of ``dim_table`` with the named columns as text (null when never set)."""
     table = dims.filter(F.col("dim_table") == dim_table)
@@ -97,29 +108,47 @@ def dim_wide(dims: DataFrame, dim_table: str, columns: list[str]) -> DataFrame:
         *[F.max(F.when(F.col("column_name") == c, F.col("value"))).alias(c) for c in columns])
 
 
-def product_dim(dims: DataFrame) -> DataFrame:
+def enrichment_dims(dims: DataFrame) -> DataFrame:
+    """All enrichment dimensions in wide form from one aggregate: (dim_table, id, columns...).
+
+    One shuffle serves every lookup; each dimension is then a filter of it.
+    """
+    names = sorted({c for cols in ENRICHMENT_COLUMNS.values() for c in cols})
+    return (dims.filter(F.col("dim_table").isin(list(ENRICHMENT_COLUMNS)))
+            .filter(F.col("column_name").isin(names))
+            .groupBy("dim_table", "id")
+            .agg(*[F.max(F.when(F.col("column_name") == c, F.col("value"))).alias(c) for c in names]))
+
+
+def _part(wide: DataFrame, dim_table: str) -> DataFrame:
+    return wide.filter(F.col("dim_table") == dim_table).select("id", *ENRICHMENT_COLUMNS[dim_table])
+
+
+def product_dim(dims: DataFrame, wide: DataFrame | None = None) -> DataFrame:
     """SKU attributes with their product family, brand and category names, keyed by sku id text.
 
-    The four small catalog tables are joined once here, so facts need one join
-    for all product attributes.
+    The catalog tables are joined once here, so facts need one join for all
+    product attributes.
     """
-    sku = dim_wide(dims, "dim_sku_info", ["sku_name", "price", "spu_id", "tm_id", "category3_id"])
-    spu = dim_wide(dims, "dim_spu_info", ["spu_name"]).withColumnRenamed("id", "spu_id")
-    tm = dim_wide(dims, "dim_base_trademark", ["tm_name"]).withColumnRenamed("id", "tm_id")
-    cat = (dim_wide(dims, "dim_base_category3", ["name"]).withColumnRenamed("id", "category3_id")
+    wide = enrichment_dims(dims) if wide is None else wide
+    sku = _part(wide, "dim_sku_info")
+    spu = _part(wide, "dim_spu_info").withColumnRenamed("id", "spu_id")
+    tm = _part(wide, "dim_base_trademark").withColumnRenamed("id", "tm_id")
+    cat = (_part(wide, "dim_base_category3").withColumnRenamed("id", "category3_id")
            .withColumnRenamed("name", "category3_name"))
     return (sku.join(spu, "spu_id", "left").join(tm, "tm_id", "left").join(cat, "category3_id", "left")
             .select(F.col("id").alias("sku_key"), "sku_name", "price", "spu_id", "tm_id",
                     "category3_id", "spu_name", "tm_name", "category3_name"))
 
 
-def province_dim(dims: DataFrame) -> DataFrame:
-    return dim_wide(dims, "dim_base_province", ["name", "area_code", "iso_code", "iso_3166_2"]) \
-        .withColumnRenamed("id", "province_key")
+def province_dim(dims: DataFrame, wide: DataFrame | None = None) -> DataFrame:
+    wide = enrichment_dims(dims) if wide is None else wide
+    return _part(wide, "dim_base_province").withColumnRenamed("id", "province_key")
 
 
-def user_dim(dims: DataFrame) -> DataFrame:
-    return dim_wide(dims, "dim_user_info", ["birthday", "gender"]).withColumnRenamed("id", "user_key")
+def user_dim(dims: DataFrame, wide: DataFrame | None = None) -> DataFrame:
+    wide = enrichment_dims(dims) if wide is None else wide
+    return _part(wide, "dim_user_info").withColumnRenamed("id", "user_key")
 
 
 def dim_history(routed: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from shopstream.functions.jsontext import money, whole_number
 from shopstream.functions.timefmt import parse_local_ms
-from shopstream.operators.dimensions import (as_of_values, dim_history, product_dim, province_dim,
-                                             user_dim)
+from shopstream.operators.dimensions import (as_of_values, dim_history, enrichment_dims, product_dim,
+                                             province_dim, user_dim)
 
 FACT_ORDER = "dwd_order_info"
 FACT_DETAIL = "dwd_order_detail"
@@ -150,9 +150,10 @@ def order_wide_rows(pairs: DataFrame, dims: DataFrame, as_of: str = DEFAULT_AS_O
     Dimension lookups are left joins by id text, so a missing dimension row keeps
     the order line with null attributes.
     """
-    prod = product_dim(dims)
-    prov = province_dim(dims)
-    users = user_dim(dims)
+    wide = enrichment_dims(dims)
+    prod = product_dim(dims, wide)
+    prov = province_dim(dims, wide)
+    users = user_dim(dims, wide)
     j = (pairs
          .join(prod, prod["sku_key"] == F.col("sku_id").cast("string"), "left")
          .join(prov, prov["province_key"] == F.col("province_id").cast("string"), "left")
