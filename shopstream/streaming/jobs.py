@@ -308,3 +308,13 @@ def bounces(spark: SparkSession, log_out: str, out: str, checkpoint: str, within
     rows = stream_bounces(log.filter(F.col("stream") == "page"), within_ms, delay)
     return (rows.writeStream.outputMode("append").foreachBatch(_batch_writer(out))
             .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
+def repair_is_new(spark: SparkSession, log_out: str, out: str, checkpoint: str, delay: str = "3 seconds",
+                  trigger: dict | None = None):
+    """Repaired new-visitor flags of the start and page events of the log topic."""
+    from shopstream.streaming.state import stream_repair_is_new
+    log = read_file_topic(spark, log_out, spark.read.parquet(log_out).schema)
+    rows = stream_repair_is_new(log.filter(F.col("stream").isin("start", "page")), delay)
+    return (rows.writeStream.outputMode("append").foreachBatch(_batch_writer(out))
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
