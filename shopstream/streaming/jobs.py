@@ -275,7 +275,7 @@ def search_keyword_stats(spark: SparkSession, log_out: str, out: str, checkpoint
             .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
-def daily_unique_visits(spark: SparkSession, log_out: str, out: str, checkpoint: str,
+def daily_unique_visits(spark: SparkSession, repaired_out: str, out: str, checkpoint: str,
                         delay: str = "3 seconds", trigger: dict | None = None):
     """The earliest entry page per device and local day, emitted once the day closes.
 
@@ -283,7 +283,7 @@ def daily_unique_visits(spark: SparkSession, log_out: str, out: str, checkpoint:
     state and drops it when the day's window closes, so late arrivals within the
     delay still give the earliest page, as in batch.
     """
-    log = read_file_topic(spark, log_out, spark.read.parquet(log_out).schema)
+    log = read_file_topic(spark, repaired_out, spark.read.parquet(repaired_out).schema)
     entries = (log.filter((F.col("stream") == "page") & cs.is_entry(F.col("last_page_id")))
                .withColumn("event_time", F.timestamp_millis("ts")).withWatermark("event_time", delay))
     day = F.window("event_time", "1 day", "1 day", "16 hours").alias("w")
@@ -300,11 +300,11 @@ def daily_unique_visits(spark: SparkSession, log_out: str, out: str, checkpoint:
             .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
-def bounces(spark: SparkSession, log_out: str, out: str, checkpoint: str, within_ms: int = 5000,
+def bounces(spark: SparkSession, repaired_out: str, out: str, checkpoint: str, within_ms: int = 5000,
             delay: str = "3 seconds", trigger: dict | None = None):
     """The bounce stream: entry pages with no next page of the device within ``within_ms``."""
     from shopstream.streaming.state import stream_bounces
-    log = read_file_topic(spark, log_out, spark.read.parquet(log_out).schema)
+    log = read_file_topic(spark, repaired_out, spark.read.parquet(repaired_out).schema)
     rows = stream_bounces(log.filter(F.col("stream") == "page"), within_ms, delay)
     return (rows.writeStream.outputMode("append").foreachBatch(_batch_writer(out))
             .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
@@ -312,9 +312,29 @@ def bounces(spark: SparkSession, log_out: str, out: str, checkpoint: str, within
 
 def repair_is_new(spark: SparkSession, log_out: str, out: str, checkpoint: str, delay: str = "3 seconds",
                   trigger: dict | None = None):
-    """Repaired new-visitor flags of the start and page events of the log topic."""
+    """Start and page events of the log topic with the new-visitor flag repaired (the repaired topic)."""
     from shopstream.streaming.state import stream_repair_is_new
     log = read_file_topic(spark, log_out, spark.read.parquet(log_out).schema)
     rows = stream_repair_is_new(log.filter(F.col("stream").isin("start", "page")), delay)
-    return (rows.writeStream.outputMode("append").foreachBatch(_batch_writer(out))
+    return (rows.writeStream.outputMode("append").foreachBatch(_batch_writer(out, ["stream"]))
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
+def visitor_stats(spark: SparkSession, repaired_out: str, visits_out: str, bounces_out: str, out: str,
+                  checkpoint: str, delay: str = "3 seconds", size: str = "10 seconds",
+                  trigger: dict | None = None):
+    """Visitor statistics per window and (vc, ch, ar, is_new) from the repaired page, unique-visit
+    and bounce topics, each watermarked before the union."""
+    pages = read_file_topic(spark, repaired_out, spark.read.parquet(repaired_out).schema).filter(
+        F.col("stream") == "page")
+    visits = read_file_topic(spark, visits_out, spark.read.parquet(visits_out).schema)
+    bounce = read_file_topic(spark, bounces_out, spark.read.parquet(bounces_out).schema)
+    measures = None
+    for m in [st.page_measures(pages), st.uv_measures(visits), st.bounce_measures(bounce)]:
+        m = m.withColumn("event_time", F.timestamp_millis("_ms")).withWatermark("event_time", delay)
+        measures = m if measures is None else measures.unionByName(m)
+    agg = measures.groupBy(F.window("event_time", size).alias("w"), *st.VISITOR_KEYS).agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in st.VISITOR_MEASURES])
+    return (agg.writeStream.outputMode("append")
+            .foreachBatch(_stats_writer(spark, out, st.VISITOR_STATS_COLUMNS))
             .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
