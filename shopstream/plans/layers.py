@@ -36,12 +36,15 @@ class Warehouse:
     # behaviour log
     @cached_property
     def events(self) -> DataFrame:
+        """Valid parsed events; stored, since the new-visitor repair reads them twice."""
         return self._shared(cs.valid_events(tb.app_log(self.spark, self.root)))
 
     @cached_property
     def pages(self) -> DataFrame:
-        """Page events with is_new as sent."""
-        return cs.page_events(self.events)
+        """Page events with is_new as sent; stored, since clicks and impressions both read them."""
+        if "events" in self.__dict__:
+            return cs.page_events(self.events)
+        return self._shared(cs.page_events(cs.valid_events(tb.app_log(self.spark, self.root))))
 
     @cached_property
     def repaired_pages(self) -> DataFrame:
