@@ -20,22 +20,17 @@ and overwrite it on retry, so a restart never writes a batch twice.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shopstream.functions.jsontext import whole_number
 from shopstream.functions.timefmt import local_date, local_text, parse_local, parse_local_ms
 from shopstream.operators import cdc, clickstream as cs, dimensions as dm, orders as od, stats as st
+from shopstream.sources import fs
 from shopstream.streaming.topics import read_file_topic
 
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _p(*parts: str) -> str:
-    return os.path.join(*parts)
-
-
 def _batch_writer(path: str, partition_by: list[str] | None = None, fmt: str = "parquet"):
     """foreachBatch function writing each micro-batch to ``path/batch_id=<id>`` (overwrite on retry)."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -79,8 +74,8 @@ def route_changes(changes: DataFrame, rules_root: str, facts: str, dims: str, re
     write_rejects = _batch_writer(rejects)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        history = cdc.rule_history(spark.read.parquet(_p(rules_root, "table_process.parquet")),
-                                   spark.read.parquet(_p(rules_root, "rule_changes.parquet")))
+        history = cdc.rule_history(spark.read.parquet(f"{rules_root.rstrip('/')}/table_process.parquet"),
+                                   spark.read.parquet(f"{rules_root.rstrip('/')}/rule_changes.parquet"))
         parsed = cdc.parse_changes(batch)
         clean = parsed.filter(F.col("reason").isNull()).drop("reason")
         routed = cdc.route_db_changes(clean, history)
@@ -97,13 +92,11 @@ def route_changes(changes: DataFrame, rules_root: str, facts: str, dims: str, re
 
 def read_dims(spark: SparkSession, dims: str) -> DataFrame | None:
     """The newest complete dimension state under ``dims`` (None before the first batch)."""
-    if not os.path.isdir(dims):
-        return None
-    done = sorted(d for d in os.listdir(dims)
-                  if d.startswith("version=") and os.path.exists(_p(dims, d, "_SUCCESS")))
+    done = sorted(d for d in fs.list_names(spark, dims)
+                  if d.startswith("version=") and fs.exists(spark, f"{dims.rstrip('/')}/{d}/_SUCCESS"))
     if not done:
         return None
-    return spark.read.parquet(_p(dims, done[-1]))
+    return spark.read.parquet(f"{dims.rstrip('/')}/{done[-1]}")
 
 
 FACT_SCHEMA = ("seq bigint, received_at timestamp, sink_type string, source_table string, operation string, "
