@@ -1,0 +1,27 @@
+import random
+
+from shopstream.operators.lateness import late_flags
+
+
+def _brute(rows, delay, window):
+    out = {}
+    seen = None
+    for arrival, tie, ms in sorted(rows):
+        wm = None if seen is None else seen - delay
+        closes = ms - ms % window + window
+        out[(arrival, tie)] = wm is not None and closes <= wm
+        seen = ms if seen is None else max(seen, ms)
+    return out
+
+
+def test_late_flags_match_sequential_watermark(spark):
+    rnd = random.Random(11)
+    rows = []
+    for i in range(500):
+        arrival = 1_000_000 + i * 937          # arrivals spread over several one-minute buckets
+        ms = arrival - rnd.choice([0, 50, 400, 3000, 20_000, 90_000])
+        rows.append((arrival, f"{i:04d}", ms))
+    df = spark.createDataFrame(rows, "_arrival_ms long, _tiebreak string, _ms long")
+    got = {(r._arrival_ms, r._tiebreak): r.late for r in late_flags(df, 2000, 10_000).collect()}
+    assert got == _brute(rows, 2000, 10_000)
+    assert any(got.values()) and not all(got.values())
