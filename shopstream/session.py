@@ -42,12 +42,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     is unset (a local session), a fresh folder under the system temp dir is made
     and registered so that ``DataFrame.checkpoint()`` and stream checkpoints work.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None)
     if current:
-        spark.sparkContext.setCheckpointDir(current)
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(current)
         return current
+    existing = spark.sparkContext.getCheckpointDir()
+    if existing:
+        return existing
     path = tempfile.mkdtemp(prefix="shopstream-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", path)
+    try:
+        spark.conf.set("spark.checkpoint.dir", path)
+    except Exception:
+        pass
     spark.sparkContext.setCheckpointDir(path)
     return path
 
