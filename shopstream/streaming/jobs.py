@@ -81,22 +81,73 @@ def route_changes(changes: DataFrame, rules_root: str, facts: str, dims: str, re
         routed = cdc.route_db_changes(clean, history)
         write_facts(routed.filter(F.col("sink_type") == cdc.SINK_FACT), batch_id)
         write_rejects(parsed.filter(F.col("reason").isNotNull()).select("seq", "received_at", "reason"), batch_id)
-        changes_long = dm.dimension_changes(routed)
-        current = read_dims(spark, dims)
-        state = dm.upsert_dim(current, changes_long)
-        state.write.mode("overwrite").parquet(f"{dims.rstrip('/')}/version={batch_id:012d}")
+        upsert_dim_state(spark, dims, dm.dimension_changes(routed), batch_id)
 
     return (changes.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
+DIM_BUCKETS = 64          # hash buckets per dimension table in the stored state
+FULL_EVERY = 50           # batches between full (compacted) versions of the state
+
+
+def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
+    return df.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
+
+
+def _latest_parts(spark: SparkSession, dims: str) -> list[str]:
+    """Leaf folders (version/dim_table/bucket) holding the newest state of every bucket."""
+    root = dims.rstrip("/")
+    versions = sorted((v for v in fs.list_names(spark, root)
+                       if v.startswith("version=") and fs.exists(spark, f"{root}/{v}/_SUCCESS")), reverse=True)
+    chosen: dict[tuple[str, str], str] = {}
+    for v in versions:
+        for t in fs.list_names(spark, f"{root}/{v}"):
+            if not t.startswith("dim_table="):
+                continue
+            for b in fs.list_names(spark, f"{root}/{v}/{t}"):
+                if b.startswith("bucket="):
+                    chosen.setdefault((t, b), f"{root}/{v}/{t}/{b}")
+        if fs.exists(spark, f"{root}/{v}/_FULL"):
+            break
+    return sorted(chosen.values())
+
+
 def read_dims(spark: SparkSession, dims: str) -> DataFrame | None:
-    """The newest complete dimension state under ``dims`` (None before the first batch)."""
-    done = sorted(d for d in fs.list_names(spark, dims)
-                  if d.startswith("version=") and fs.exists(spark, f"{dims.rstrip('/')}/{d}/_SUCCESS"))
-    if not done:
+    """The newest committed dimension state under ``dims`` (None before the first batch)."""
+    parts = _latest_parts(spark, dims)
+    if not parts:
         return None
-    return spark.read.parquet(f"{dims.rstrip('/')}/{done[-1]}")
+    return (spark.read.option("basePath", dims).parquet(*parts)
+            .select(*dm.DIM_LONG_COLUMNS))
+
+
+def upsert_dim_state(spark: SparkSession, dims: str, changes: DataFrame, batch_id: int,
+                     buckets: int = DIM_BUCKETS, full_every: int = FULL_EVERY) -> None:
+    """Upsert one micro-batch of dimension changes into the stored state.
+
+    The state is split into (dim_table, hash bucket of id) parts. A batch
+    rewrites only the parts its changes touch, into a new version folder named by
+    the batch id (overwritten on retry); readers take each part's newest version.
+    Every ``full_every`` batches the whole state is written once, so readers never
+    look further back than the last full version.
+    """
+    root = dims.rstrip("/")
+    target = f"{root}/version={batch_id:012d}"
+    ch = _bucketed(changes, buckets)
+    current = read_dims(spark, dims)
+    full = batch_id % full_every == 0 or current is None
+    if full:
+        base = current
+    else:
+        touched = ch.select("dim_table", "bucket").distinct()
+        base = _bucketed(current, buckets).join(touched, ["dim_table", "bucket"], "left_semi")
+    state = _bucketed(dm.upsert_dim(base.select(*dm.DIM_LONG_COLUMNS) if base is not None else None,
+                                    ch.select(*dm.DIM_LONG_COLUMNS)), buckets)
+    state.write.mode("overwrite").partitionBy("dim_table", "bucket").parquet(target)
+    if full:
+        spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("overwrite").json(
+            f"{target}/_FULL")
 
 
 FACT_SCHEMA = ("seq bigint, received_at timestamp, sink_type string, source_table string, operation string, "

@@ -51,3 +51,19 @@ def test_split_stream_equals_batch(spark, tmp_path):
     assert dict(rows(got.groupBy("stream").count())) == {"start": 1, "page": 1, "display": 1, "reject": 3}
     batch = cs.page_log(cs.valid_events(raw))
     assert rows(got.filter(F.col("stream") == "page"), "mid", "ts", "page_id") == rows(batch, "mid", "ts", "page_id")
+
+
+def test_bucketed_dimension_state(spark, tmp_path):
+    from shopstream.operators.dimensions import upsert_dim
+    schema = "dim_table string, id string, column_name string, value string, seq bigint"
+    b0 = spark.createDataFrame([("d", str(i), "a", f"v{i}", i) for i in range(40)], schema)
+    b1 = spark.createDataFrame([("d", "3", "a", "new", 100), ("d", "3", "b", None, 101), ("e", "1", "x", "y", 102)],
+                               schema)
+    path = str(tmp_path / "dims")
+    jobs.upsert_dim_state(spark, path, b0, 0, buckets=8, full_every=10)
+    jobs.upsert_dim_state(spark, path, b1, 1, buckets=8, full_every=10)
+    jobs.upsert_dim_state(spark, path, b1, 1, buckets=8, full_every=10)   # a retried batch changes nothing
+    want = upsert_dim(None, b0.unionByName(b1))
+    assert rows(jobs.read_dims(spark, path)) == rows(want.select("dim_table", "id", "column_name", "value", "seq"))
+    # the second batch rewrote only the parts it touched
+    assert len(os.listdir(tmp_path / "dims" / "version=000000000001" / "dim_table=d")) == 1
