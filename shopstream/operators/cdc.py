@@ -31,12 +31,14 @@ def parse_changes(feed: DataFrame) -> DataFrame:
     parsed = feed.select("seq", "received_at", "line",
                          parse_struct(F.col("line"), CHANGE_SCHEMA).alias("j"))
     j = F.col("j")
-    table = variant_string(j["table"])
-    op = variant_string(j["type"])
+    is_object = F.col("line").isNotNull() & is_json_object(F.col("line"), j)
+    # fields of a partial parse of a malformed line are not the record's
+    table = F.when(is_object, variant_string(j["table"]))
+    op = F.when(is_object, variant_string(j["type"]))
     data = j["data"]
     has_value = F.coalesce(F.exists(F.map_values(data), lambda v: v.isNotNull()), F.lit(False))
     reason = (F.when(F.col("line").isNull(), F.lit("null"))
-              .when(~is_json_object(F.col("line"), j), F.lit("bad_json"))
+              .when(~is_object, F.lit("bad_json"))
               .when(table.isNull(), F.lit("no_table"))
               .when(op.isNull(), F.lit("no_type"))
               .when(data.isNull() | ~has_value, F.lit("empty_data")))
