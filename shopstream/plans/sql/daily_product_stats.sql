@@ -156,7 +156,7 @@ valid AS (
            unnest(list_filter(json_keys(obj, '$.data'), lambda k: list_contains(cols, k))) AS column_name, obj
     FROM dim_rows
 ), latest AS (
-    SELECT sink_table, id, column_name, arg_max(json_extract_string(obj, '$.data.' || column_name), seq) AS value
+    SELECT sink_table, id, column_name, arg_max_null(json_extract_string(obj, '$.data.' || column_name), seq) AS value
     FROM dim_values WHERE id IS NOT NULL GROUP BY ALL
 ), wide AS (
     SELECT sink_table, id,
