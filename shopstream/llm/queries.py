@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shopstream.llm import bytepairs, contamination, nearcopies, secretspans, tokenfiles, toxicity
+from shopstream.llm import (bytepairs, contamination, hosttrust, nearcopies, secretspans, tokenfiles, toxicity,
+                            vectors)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -71,3 +72,23 @@ def secret_scan(spark: SparkSession, root: str) -> DataFrame:
     known = F.filter("secrets", lambda s: s["kind"] != "novel")
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+
+
+#: Host, path and verdict of the rules that urls are judged by.
+URL_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's url with its verdict, by rule or by the trust of its host."""
+    return hosttrust.judge_urls(_table(spark, root, "pages"), URL_RULES)
+
+
+def near_equal_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding with the number of vectors near it and the class that it belongs to."""
+    return vectors.vector_classes(_table(spark, root, "embeddings"))
