@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shopstream.llm import (bytepairs, contamination, hosttrust, nearcopies, secretspans, tokenfiles, toxicity,
-                            vectors)
+from shopstream.llm import (bytepairs, contamination, hosttrust, nearcopies, passages, secretspans, surrogates, tokenfiles,
+                            toxicity, vectors)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -92,3 +92,13 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def near_equal_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Every embedding with the number of vectors near it and the class that it belongs to."""
     return vectors.vector_classes(_table(spark, root, "embeddings"))
+
+
+def personal_data_surrogates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with invented values in place of personal data; SURROGATE_KEY holds the secret key."""
+    return surrogates.with_surrogates(_table(spark, root, "documents"), os.environ.get("SURROGATE_KEY", ""))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every passage of 50 words and more that several documents share, and which document keeps it."""
+    return passages.shared_passages(_table(spark, root, "documents"))
