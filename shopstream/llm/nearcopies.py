@@ -11,11 +11,12 @@ classes, and each class keeps one document.
 3. All samples are also folded into an odd sketch: each sample flips one bit. The count of
    differing bits of two sketches estimates their similarity, most precisely where it is
    high, and rules out most candidates without their texts.
-4. In every band each key has one pivot, another one in each band, and the other sets are
-   compared with it. That is linear in the size of a key's group and joins large groups of
-   near-copies.
-5. Keys that still hold sets of different classes are compared across classes, where the
-   sketches allow a link. Groups too large for that are first split by a second band's key.
+4. Within the sets that share a key, one is the pivot and the others are compared with it:
+   the set whose keys most others share, that is, the text closest to the middle of its
+   group. That is linear in the size of a group and joins large groups of near-copies.
+5. Keys that still hold sets of different classes are compared across classes while they
+   have at most ``SMALL_GROUP`` sets. Larger ones are first split by the keys of further
+   bands; what stays large then is one dense group, which its pivots have covered.
 6. Every link is confirmed on the full shingle sets before it counts.
 """
 
@@ -35,7 +36,7 @@ from shopstream.llm.wordhash import batches_of_words, mix, shingles
 
 BANDS, ROWS = 32, 4
 SKETCH_WORDS = 8                      # 512 bits
-LARGE_GROUP = 1000                    # members beyond which a key's group is split by a second band
+SMALL_GROUP = 48                      # sets sharing a key that are compared one by one
 #: Standard errors of the sketch's estimate allowed below the similarity.
 MARGIN = 4.5
 
@@ -131,10 +132,12 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             .select(F.col("digest").alias("node"), "one.*"))
     sets = stored(sets, "sets")
 
-    keys = sets.select("node", F.posexplode("bands").alias("band", "key")).select("key", "node")
-    groups = (keys.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("key", "node"), "node")).alias("p"))
-              .filter("n > 1").select("key", F.col("p.node").alias("pivot")))
-    members = stored(keys.join(groups, "key"), "members")
+    keys = sets.select("node", F.explode("bands").alias("key"))
+    shared = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    members = stored(keys.join(shared, "key"), "members")
+    central = members.groupBy("node").agg(F.sum("n").alias("spread"))
+    pivots = (members.select("key", "node").join(central, "node").groupBy("key")
+              .agg(F.max(F.struct("spread", "node"))["node"].alias("pivot")))
 
     near = members.select("node").distinct()
     wanted = sets.join(near, "node", "left_semi").select("id")
@@ -153,7 +156,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         sizes = F.size("sa") + F.size("sb")
         return pairs.join(a, "a").join(b, "b").filter(100 * common >= percent * (sizes - common)).select("a", "b")
 
-    pairs = members.filter("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
+    pairs = (members.join(pivots, "key").filter("node <> pivot")
+             .select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct())
     pairs = (pairs.join(sketches.toDF("a", "ka"), "a").join(sketches.toDF("b", "kb"), "b")
              .filter(_differing_bits("ka", "kb") <= limit).select("a", "b"))
     links = stored(confirmed(pairs), "links")
@@ -168,11 +172,15 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     named = members.select("key", "node").join(found, "node", "left").select(
         "key", "node", F.coalesce("component", "node").alias("class"))
     apart = stored(still_apart(named), "apart")
-    split = (apart.filter(F.col("n") > LARGE_GROUP).join(sets.select("node", "bands"), "node")
-             .select("node", "class", "key", F.explode("bands").alias("second")).filter("key <> second")
+    small = F.col("n") <= SMALL_GROUP
+    # A similar pair meets in some 13 of the 32 bands, so two further bands each are enough.
+    at = F.array_position("bands", F.col("key"))
+    nexts = F.array(*[F.element_at("bands", ((at + i) % BANDS + 1).cast("int")) for i in range(2)])
+    split = (apart.filter(~small).join(sets.select("node", "bands"), "node")
+             .select("node", "class", "key", F.explode(nexts).alias("second"))
              .select(F.xxhash64("key", "second").alias("key"), "node", "class"))
-    rows = (apart.filter(F.col("n") <= LARGE_GROUP).select("key", "node", "class")
-            .unionByName(still_apart(split).select("key", "node", "class"))
+    rows = (apart.filter(small).select("key", "node", "class")
+            .unionByName(still_apart(split).filter(small).select("key", "node", "class"))
             .join(sketches, "node"))
     left, right = (rows.select("key", *[F.col(c).alias(c + s) for c in ("node", "class", "sketch")]) for s in "12")
     across = (left.join(right, (left["key"] == right["key"]) & (F.col("class1") < F.col("class2"))
