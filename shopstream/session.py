@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -38,9 +38,10 @@ def local_session(app: str = "shopstream", cores: int | str = "*", shuffle_parti
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names shared storage and is only read here. When it
-    is unset (a local session), a fresh folder under the system temp dir is made
-    and registered so that ``DataFrame.checkpoint()`` and stream checkpoints work.
+    On a cluster this setting names shared storage and is only read here; without it an
+    error is raised, since executors can't read each other's local folders. In a local
+    session without it, a fresh folder under the system temp dir is made and registered
+    so that ``DataFrame.checkpoint()`` and stream checkpoints work.
     """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None)
@@ -51,6 +52,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     existing = spark.sparkContext.getCheckpointDir()
     if existing:
         return existing
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError("spark.checkpoint.dir must name a folder that the whole cluster shares")
     path = tempfile.mkdtemp(prefix="shopstream-ckpt-")
     try:
         spark.conf.set("spark.checkpoint.dir", path)
@@ -61,15 +64,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def job_folder(spark: SparkSession, name: str) -> str:
-    """A new sub-folder of the checkpoint folder for one run of a job."""
-    root = ensure_checkpoint_dir(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    if "://" in root:
-        import uuid
-        return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(root, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+    """A path not used before under the checkpoint folder, for one run of a job."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(df):
