@@ -14,9 +14,9 @@ classes, and each class keeps one document.
 4. Within the sets that share a key, one is the pivot and the others are compared with it:
    the set whose keys most others share, that is, the text closest to the middle of its
    group. That is linear in the size of a group and joins large groups of near-copies.
-5. Keys that still hold sets of different classes are compared across classes while they
-   have at most ``SMALL_GROUP`` sets. Larger ones are first split by the keys of further
-   bands; what stays large then is one dense group, which its pivots have covered.
+5. Keys that still hold sets of different classes are compared across classes: pair by
+   pair up to ``SMALL_GROUP`` sets; larger groups in cells of bounded size, where one matrix
+   product counts the common shingles of all sets and only links leave the task.
 6. Every link is confirmed on the full shingle sets before it counts.
 """
 
@@ -27,6 +27,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
@@ -37,6 +38,8 @@ from shopstream.llm.wordhash import batches_of_words, mix, shingles
 BANDS, ROWS = 32, 4
 SKETCH_WORDS = 8                      # 512 bits
 SMALL_GROUP = 48                      # sets sharing a key that are compared one by one
+#: Bounds of half a cell of a larger group: sets, and shingles in all of them.
+CELL_SETS, CELL_SHINGLES = 1024, 2_000_000
 #: Standard errors of the sketch's estimate allowed below the similarity.
 MARGIN = 4.5
 
@@ -107,6 +110,43 @@ def _full_sets(width: int):
     return run
 
 
+def links_across(classes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Places of similar sets of different ``classes`` (numbers from 0 on).
+
+    Each set outside the largest class is named with one similar set of each other class,
+    which joins the same classes as all links would.
+    """
+    sizes = np.array([len(s) for s in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = count[column] > 1
+    owner, column = np.repeat(np.arange(len(sets)), sizes)[shared], (np.cumsum(count > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    rest = np.flatnonzero(classes != np.bincount(classes).argmax())
+    common, step = np.zeros((len(rest), len(sets)), np.int32), 4096
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, step):
+        part = slice(*np.searchsorted(column, [start, start + step]))
+        has = np.zeros((len(sets), step), np.float32)
+        has[owner[part], column[part] - start] = 1
+        common += (has[rest] @ has.T).astype(np.int32)
+    similar = 100 * common.astype(np.int64) >= percent * (sizes[rest, None] + sizes - common)
+    similar &= classes[rest, None] != classes
+    links = []
+    for i in np.flatnonzero(similar.any(axis=1)):
+        others = np.flatnonzero(similar[i])
+        links += [(int(rest[i]), int(j)) for j in others[np.unique(classes[others], return_index=True)[1]]]
+    return links
+
+
+def _cell_links(percent: int):
+    def run(cell: pd.DataFrame) -> pd.DataFrame:
+        classes, _ = pd.factorize(cell["class"])
+        found = links_across(classes, cell["shingles"].to_list(), percent) if classes.any() else []
+        nodes = cell["node"].to_list()
+        return pd.DataFrame({"a": [nodes[i] for i, _ in found], "b": [nodes[j] for _, j in found]}, dtype=object)
+    return run
+
+
 def _differing_bits(a: str, b: str):
     return reduce(lambda x, y: x + y,
                   [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_WORDS)])
@@ -164,29 +204,28 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     found = components(links)
 
     # What the pivots left apart: groups whose members are still in different classes.
-    def still_apart(rows: DataFrame) -> DataFrame:
-        mixed = (rows.groupBy("key").agg(F.min("class").alias("x"), F.max("class").alias("y"), F.count("*").alias("n"))
-                 .filter("x <> y").select("key", "n"))
-        return rows.join(mixed, "key")
-
-    named = members.select("key", "node").join(found, "node", "left").select(
-        "key", "node", F.coalesce("component", "node").alias("class"))
-    apart = stored(still_apart(named), "apart")
-    small = F.col("n") <= SMALL_GROUP
-    # A similar pair meets in some 13 of the 32 bands, so two further bands each are enough.
-    at = F.array_position("bands", F.col("key"))
-    nexts = F.array(*[F.element_at("bands", ((at + i) % BANDS + 1).cast("int")) for i in range(2)])
-    split = (apart.filter(~small).join(sets.select("node", "bands"), "node")
-             .select("node", "class", "key", F.explode(nexts).alias("second"))
-             .select(F.xxhash64("key", "second").alias("key"), "node", "class"))
-    rows = (apart.filter(small).select("key", "node", "class")
-            .unionByName(still_apart(split).filter(small).select("key", "node", "class"))
-            .join(sketches, "node"))
+    named = (members.select("key", "node").join(found, "node", "left").join(sets.select("node", "n_shingles"), "node")
+             .select("key", "node", F.coalesce("component", "node").alias("class"), "n_shingles"))
+    mixed = (named.groupBy("key").agg(F.min("class").alias("x"), F.max("class").alias("y"), F.count("*").alias("n"),
+                                      F.sum("n_shingles").alias("volume")).filter("x <> y").select("key", "n", "volume"))
+    apart = stored(named.join(mixed, "key").select("key", "node", "class", "n", "volume"), "apart")
+
+    rows = apart.filter(F.col("n") <= SMALL_GROUP).join(sketches, "node")
     left, right = (rows.select("key", *[F.col(c).alias(c + s) for c in ("node", "class", "sketch")]) for s in "12")
     across = (left.join(right, (left["key"] == right["key"]) & (F.col("class1") < F.col("class2"))
                         & (_differing_bits("sketch1", "sketch2") <= limit))
               .select(F.col("node1").alias("a"), F.col("node2").alias("b")).distinct())
-    more = confirmed(across)
+
+    # A larger group is cut into parts, and each two parts meet in one cell.
+    parts = F.greatest(F.ceil(F.col("n") / CELL_SETS), F.ceil(F.col("volume") / CELL_SHINGLES))
+    cells = (apart.filter(F.col("n") > SMALL_GROUP).withColumn("parts", parts)
+             .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .filter("part <> other or parts = 1")
+             .select("key", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "node", "class"))
+    dense = (cells.join(shingle_sets, "node").groupBy("key", "i", "j")
+             .applyInPandas(_cell_links(percent), "a binary, b binary").distinct())
+    more = confirmed(across).unionByName(dense)
     found = components(stored(links.unionByName(more), "links"))
 
     classes = (sets.select("node", "id").join(found, "node", "left")

@@ -4,7 +4,8 @@ import re
 import numpy as np
 import pytest
 
-from shopstream.llm.nearcopies import min_samples, most_differing_bits, near_copies, odd_sketch
+from shopstream.llm import nearcopies
+from shopstream.llm.nearcopies import links_across, min_samples, most_differing_bits, near_copies, odd_sketch
 
 
 def shingle_set(text, width):
@@ -67,6 +68,37 @@ def test_equals_all_pairs_on_edited_copies_with_a_shared_passage(spark):
     assert result(near_copies(docs, width=4)) == by_all_pairs(rows, 4, 80)
 
 
+def test_links_far_from_the_middle_of_a_large_group_are_found(spark, monkeypatch):
+    monkeypatch.setattr(nearcopies, "CELL_SETS", 40)      # several cells for one group
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
+    base = [word() for _ in range(200)]
+    rows = []
+    for i in range(100):     # pairs of close texts, each pair well below the similarity to all others
+        far = list(base)
+        for at in rng.sample(range(0, 200, 5), 9):
+            far[at] = word()
+        near = list(far)
+        near[rng.randrange(200)] = word()
+        rows += [(2 * i, " ".join(far)), (2 * i + 1, " ".join(near))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert result(near_copies(docs, width=4)) == by_all_pairs(rows, 4, 80)
+
+
+def test_links_across_joins_the_classes_that_all_pairs_join():
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 2**62, 6000)
+    sets = [np.unique(np.concatenate([rng.choice(base, 5400, replace=False), rng.integers(0, 2**62, n)]))
+            for n in rng.integers(0, 900, 30)]
+    classes = np.arange(30) % 7
+    similar = {(i, j) for i in range(30) for j in range(30) if classes[i] != classes[j]
+               and 100 * len(np.intersect1d(sets[i], sets[j])) >= 80 * len(np.union1d(sets[i], sets[j]))}
+    found = links_across(classes, sets, 80)
+    largest = np.bincount(classes).argmax()
+    assert 0 < len(similar) < 30 * 29 and set(found) <= similar
+    assert {(i, classes[j]) for i, j in found} == {(i, classes[j]) for i, j in similar if classes[i] != largest}
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, " \n\t", None), (4, "One", "x"), (5, "one ", "x"), (6, "a b c", "x"),
             (7, "A B  C", "x"), (7, "A B  C", "x"), (None, "a b c", "x"), (9, "w" * 70000 + " end", "x"),
