@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 CORRUPT = "_corrupt_record"
-PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
 
 # A double rendering that may not equal the text: exponent form or 16+ digit runs.
 _INEXACT = "[0-9][eE]|[0-9]{16}"
@@ -26,10 +26,17 @@ def parse_struct(line: Column, schema: str) -> Column:
 
 
 def is_json_object(line: Column, parsed: Column) -> Column:
-    """True when ``line`` is a JSON object. Re-parses only lines the struct parse flagged."""
+    """True when ``line`` is one JSON object and nothing else.
+
+    Only lines that the struct parse flagged are parsed again. Since parsers stop after
+    the first value, the line is also read as a member of an object: the member after it
+    is found only when no other text follows the line's own object.
+    """
     flagged = parsed.isNull() | parsed[CORRUPT].isNotNull()
     kind = F.schema_of_variant(F.try_parse_json(line))
-    return F.when(flagged, F.coalesce(kind.startswith("OBJECT"), F.lit(False))).otherwise(F.lit(True))
+    an_object = F.when(flagged, F.coalesce(kind.startswith("OBJECT"), F.lit(False))).otherwise(F.lit(True))
+    after = F.get_json_object(F.concat(F.lit('{"line":'), line, F.lit(',"after":1}')), "$.after")
+    return an_object & after.isNotNull()
 
 
 def variant_string(v: Column) -> Column:
