@@ -15,7 +15,7 @@ checkpoint, and writes its own folder:
   emitted once when it closes.
 
 ``foreachBatch`` writers put each micro-batch in a folder named by its batch id
-and overwrite it on retry, so a restart never writes a batch twice.
+and leave a complete one as it is on retry, so the next stage never reads a batch twice.
 """
 
 from __future__ import annotations
@@ -32,12 +32,23 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 def _batch_writer(path: str, partition_by: list[str] | None = None, fmt: str = "parquet"):
-    """foreachBatch function writing each micro-batch to ``path/batch_id=<id>`` (overwrite on retry)."""
+    """foreachBatch function writing each micro-batch to ``path/batch_id=<id>`` exactly once.
+
+    Readers of the folder take files with new names for new messages. So a batch is written
+    beside the topic and moved into it when complete, and one that is retried after it was
+    moved stays as it is. A stage that starts over without its checkpoint needs a new ``path``.
+    """
+    root = path.rstrip("/")
+
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark, name = batch.sparkSession, f"batch_id={batch_id}"
+        if fs.exists(spark, f"{root}/{name}"):
+            return
         w = batch.write.mode("overwrite").format(fmt)
         if partition_by:
             w = w.partitionBy(*partition_by)
-        w.save(f"{path.rstrip('/')}/batch_id={batch_id}")
+        w.save(f"{root}/_staged/{name}")
+        fs.move(spark, f"{root}/_staged/{name}", f"{root}/{name}")
     return write
 
 
@@ -128,12 +139,14 @@ def upsert_dim_state(spark: SparkSession, dims: str, changes: DataFrame, batch_i
 
     The state is split into (dim_table, hash bucket of id) parts. A batch
     rewrites only the parts its changes touch, into a new version folder named by
-    the batch id (overwritten on retry); readers take each part's newest version.
+    the batch id (a complete one is left as it is on retry); readers take each part's newest version.
     Every ``full_every`` batches the whole state is written once, so readers never
     look further back than the last full version.
     """
     root = dims.rstrip("/")
     target = f"{root}/version={batch_id:012d}"
+    if fs.exists(spark, f"{target}/_SUCCESS"):
+        return
     ch = _bucketed(changes, buckets)
     current = read_dims(spark, dims)
     full = batch_id % full_every == 0 or current is None
