@@ -236,3 +236,48 @@ def bounces(pages: DataFrame, within_ms: int = 5000, bucket_ms: int = 60_000) ->
             .join(next_bucket, ["mid", "_b"], "left")
             .filter(next_ts.isNull() | (next_ts - ts >= F.lit(within_ms)))
             .drop("_b", "_next_ts", "_next_bucket_ts"))
+
+
+# ---------------------------------------------------------------- behaviour over days
+
+def page_flow(pages: DataFrame) -> DataFrame:
+    """Transitions between pages by local day: views, devices and mean dwell time.
+
+    ``from_page`` is null where a visit opens.
+    """
+    last = F.col("last_page_id")
+    return (pages.groupBy(local_date(F.col("ts")).alias("day"), F.when(~is_entry(last), last).alias("from_page"),
+                          F.col("page_id").alias("to_page"))
+            .agg(F.count(F.lit(1)).alias("views"), F.count_distinct("mid").alias("devices"),
+                 F.avg(F.col("during_time").cast("double")).alias("mean_dwell_ms")))
+
+
+def visitor_retention(events: DataFrame) -> DataFrame:
+    """How many devices of each first day are active again a number of days later.
+
+    Each device is reduced to its set of active days before anything is counted, so a busy
+    device weighs no more than the days it was seen on.
+    """
+    active = events.groupBy("mid").agg(F.collect_set(local_date(F.col("ts"))).alias("days"))
+    returns = active.select(F.array_min("days").alias("first_day"), F.explode("days").alias("day"))
+    counts = (returns.groupBy("first_day", F.datediff("day", "first_day").alias("days_later"))
+              .agg(F.count(F.lit(1)).alias("devices")))
+    cohort = F.max(F.when(F.col("days_later") == 0, F.col("devices"))).over(Window.partitionBy("first_day"))
+    return counts.withColumn("cohort", cohort).withColumn("retention", F.col("devices") / F.col("cohort"))
+
+
+def app_release_health(events: DataFrame) -> DataFrame:
+    """Launch times and share of events with an error, by local day and app version."""
+    launch = _is_start(F.col("start"))
+    failed = F.coalesce(F.size("err"), F.lit(0)) > 0
+    timed = events.select(local_date(F.col("ts")).alias("day"), "vc", launch.alias("launch"), failed.alias("failed"),
+                          F.when(launch, whole_number(F.col("start")["loading_time"])).alias("ms"))
+
+    def percentile(share: float):
+        return F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY ms)").cast("bigint")
+
+    return (timed.groupBy("day", "vc")
+            .agg(F.count(F.lit(1)).alias("events"), F.count_if("launch").alias("launches"),
+                 percentile(0.5).alias("p50_ms"), percentile(0.95).alias("p95_ms"),
+                 F.count_if("failed").alias("error_events"))
+            .withColumn("error_share", F.col("error_events") / F.col("events")))

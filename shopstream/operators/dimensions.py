@@ -156,6 +156,20 @@ def dim_history(routed: DataFrame) -> DataFrame:
     return dimension_changes(routed)
 
 
+def dim_table_history(routed: DataFrame) -> DataFrame:
+    """The versions of every dimension value, each with the change that wrote it and the one that ended it.
+
+    A change that writes the same value again starts no version; null is a value. ``to_seq``
+    is null for the current version.
+    """
+    over_time = Window.partitionBy("dim_table", "id", "column_name").orderBy("seq")
+    before = F.lag(F.struct("value")).over(over_time)
+    written = dimension_changes(routed).withColumn("_before", before)
+    versions = written.filter(F.col("_before").isNull() | ~F.col("value").eqNullSafe(F.col("_before.value")))
+    return versions.select("dim_table", "id", "column_name", "value", F.col("seq").alias("from_seq"),
+                           F.lead("seq").over(over_time).alias("to_seq"), "received_at")
+
+
 def as_of_values(probes: DataFrame, versions: DataFrame, key_cols: list[str],
                  bucket_col: str = "_bucket") -> DataFrame:
     """For each probe row, the value of the latest version with a smaller ``seq`` and the same key.

@@ -6,6 +6,8 @@ tables and returns a lazy DataFrame with a fixed schema.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shopstream.functions.timefmt import DAY_MS, day_text_of_param, local_date
@@ -55,6 +57,22 @@ def typed_facts(spark: SparkSession, root: str) -> DataFrame:
     return od.typed_facts(L.routed(spark, root))
 
 
+def dim_table_history(spark: SparkSession, root: str) -> DataFrame:
+    return dm.dim_table_history(L.routed(spark, root))
+
+
+def rejects_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected log lines and change records by local arrival day, feed and reason."""
+    day = local_date(F.unix_millis(F.col("received_at"))).alias("day")
+    feeds = {"app_log": cs.log_rejects(tb.app_log(spark, root)),
+             "db_bootstrap": cdc.change_rejects(tb.read_table(spark, root, "db_bootstrap")),
+             "db_changes": cdc.change_rejects(tb.read_table(spark, root, "db_changes"))}
+    reason = F.when(F.col("reason") == "empty_data", F.lit("no_data")).otherwise(F.col("reason")).alias("reason")
+    rows = [rejects.select(day, F.lit(feed).alias("feed"), reason) for feed, rejects in feeds.items()]
+    return (reduce(DataFrame.unionByName, rows).groupBy("day", "feed", "reason")
+            .agg(F.count(F.lit(1)).alias("records")))
+
+
 # ---------------------------------------------------------------- behaviour log
 
 def land_raw_log(spark: SparkSession, root: str) -> DataFrame:
@@ -125,6 +143,18 @@ def approx_daily_uv(spark: SparkSession, root: str, lg_config_k: int = 14) -> Da
                  .alias("devices")))
 
 
+def page_flow(spark: SparkSession, root: str) -> DataFrame:
+    return cs.page_flow(L.pages(spark, root))
+
+
+def visitor_retention(spark: SparkSession, root: str) -> DataFrame:
+    return cs.visitor_retention(L.events(spark, root))
+
+
+def app_release_health(spark: SparkSession, root: str) -> DataFrame:
+    return cs.app_release_health(L.events(spark, root))
+
+
 # ---------------------------------------------------------------- orders
 
 def order_detail_join(spark: SparkSession, root: str) -> DataFrame:
