@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -11,7 +12,7 @@ import numpy as np
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: ASCII text, tabs, line ends and Latin letters: here the pattern below splits as the one above.
 _OTHER = re.compile(r"[^\x20-\x7e\t\n\rÀ-ÖØ-öø-ſ]")
-_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+_SPLIT = re.compile(r" ?(?:[A-Za-zÀ-ÖØ-öø-ſ]+|[0-9]+)|'(?:[stmd]|re|ve|ll)| ?[!-/:-@\[-`{-~]+|\s+(?!\S)|\s+")
 _LONG_PIECE = 64
 
 
@@ -26,7 +27,7 @@ class PieceEncoder(dict):
         self.encode, self.most = encode, most
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.encode(piece), np.uint32).tobytes()
+        ids = array("I", self.encode(piece)).tobytes()
         if len(piece) <= _LONG_PIECE:
             if len(self) >= self.most:
                 self.clear()

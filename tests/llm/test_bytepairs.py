@@ -1,10 +1,12 @@
 import os
+import random
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 
-from shopstream.llm import bytepairs
+from shopstream.llm import bytepairs, pieces
 from shopstream.llm.pieces import SPLIT_PATTERN
 
 
@@ -51,3 +53,12 @@ def test_odd_rows(spark, vocabulary):
     assert sorted(got, key=str) == sorted([(1, 0, b""), (None, 0, b""), (3, 1, b"ab"), (3, 1, b"ab")], key=str)
     assert bytepairs.encoded(docs.limit(0), vocabulary).collect() == []
     assert np.array_equal(bytepairs.encode("", bytepairs.load(vocabulary)[0]), [])
+
+
+def test_plain_texts_split_as_the_full_pattern_does():
+    signs = [chr(c) for c in range(32, 127)] + list("\t\n\r  ''''aestvdmrl09") + ["é", "ß", "Ž", "ſ", "'ll", "'ve", " '"]
+    draw = random.Random(3)
+    for _ in range(3000):
+        text = "".join(draw.choices(signs, k=draw.randrange(40)))
+        assert not pieces._OTHER.search(text)
+        assert pieces._SPLIT.findall(text) == regex.findall(SPLIT_PATTERN, text)
