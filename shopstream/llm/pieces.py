@@ -20,14 +20,16 @@ class PieceEncoder(dict):
     """Encodes texts piece by piece and remembers the ids of short pieces.
 
     ``encode`` is the tokenizer library's own function from a text to ids. Texts with
-    characters outside the plain range go to it whole.
+    characters outside the plain range go to it whole. ``encode_piece`` does the same for
+    one piece, where the library has a quicker way for text that is split already.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]], most: int = 500_000):
-        self.encode, self.most = encode, most
+    def __init__(self, encode: Callable[[str], list[int]], encode_piece: Callable[[str], list[int]] | None = None,
+                 most: int = 500_000):
+        self.encode, self.encode_piece, self.most = encode, encode_piece or encode, most
 
     def __missing__(self, piece: str) -> bytes:
-        ids = array("I", self.encode(piece)).tobytes()
+        ids = array("I", self.encode_piece(piece)).tobytes()
         if len(piece) <= _LONG_PIECE:
             if len(self) >= self.most:
                 self.clear()

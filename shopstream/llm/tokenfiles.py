@@ -35,6 +35,16 @@ FILES = ("part int, number int, dictionary string, width int, first_id long, las
          "ids array<long>, offsets array<long>, n_tokens array<long>, crc32 array<long>, data binary")
 
 
+def byte_symbols() -> str:
+    """The character that stands for each byte in the tokens of a byte-level vocabulary.
+
+    Visible Latin-1 characters stand for themselves, the other bytes take the characters from 256 on.
+    """
+    others = iter(range(256, 512))
+    visible = {*range(33, 127), *range(161, 256)} - {173}
+    return "".join(chr(byte if byte in visible else next(others)) for byte in range(256))
+
+
 @lru_cache(maxsize=2)
 def load(vocabulary: str) -> tuple[PieceEncoder, int]:
     """The encoder of a tokenizer file, and the bytes that one of its ids takes."""
@@ -43,7 +53,12 @@ def load(vocabulary: str) -> tuple[PieceEncoder, int]:
 
     library = Tokenizer.from_file(vocabulary)
     library.encode_special_tokens = True
-    encoder = PieceEncoder(lambda text: library.encode(text, add_special_tokens=False).ids)
+    model, symbols = library.model, byte_symbols()
+
+    def encode_piece(piece: str) -> list[int]:
+        return [token.id for token in model.tokenize(piece.encode().decode("latin-1").translate(symbols))]
+
+    encoder = PieceEncoder(lambda text: library.encode(text, add_special_tokens=False).ids, encode_piece)
     return encoder, 2 if library.get_vocab_size() <= 65_536 else 4
 
 
