@@ -32,12 +32,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class, that with the least id; of rows that repeat an id and text one stays.
 
-    Documents without words or without an id are no copies of anything and stay.
+    Different texts under one id are different documents. Documents without words or without
+    an id are no copies of anything and stay.
     """
-    classes = nearcopies.near_copies(docs).filter("not kept").select(F.col("doc_id").alias("copy")).distinct()
-    left = docs.join(classes, docs["doc_id"] == classes["copy"], "left_anti")
+    copies = (nearcopies.near_copies(docs).filter("not kept")
+              .select(F.col("doc_id").alias("copy_id"), F.col("text_hash").alias("copy_hash")).distinct())
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    left = hashed.join(copies, (hashed["doc_id"] == copies["copy_id"]) & (hashed["text_hash"] == copies["copy_hash"]), "left_anti")
     whole = F.col("doc_id").isNull()
-    return left.filter(~whole).dropDuplicates(["doc_id"]).unionByName(left.filter(whole))
+    return left.filter(~whole).dropDuplicates(["doc_id", "text_hash"]).unionByName(left.filter(whole)).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ _samples = BANDS * ROWS
 _factors = np.random.default_rng(7).integers(1, 2**63, _samples, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _places = np.arange(_samples, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
 
-SKETCHES = ("id long, n_shingles long, digest binary, bands array<long>, sketch array<long>")
+SKETCHES = ("id long, text_hash long, n_shingles long, digest binary, bands array<long>, sketch array<long>")
 
 
 def min_samples(values: np.ndarray) -> np.ndarray:
@@ -78,7 +78,7 @@ def most_differing_bits(similarity: float, margin: float = MARGIN) -> int:
 def _sketch(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in batches_of_words(batch, 1):
+            for part, texts in batches_of_words(batch, 2):
                 n, digests, bands, sketches = [], [], [], []
                 for words in texts:
                     own = np.unique(shingles(words, width))
@@ -93,9 +93,9 @@ def _sketch(width: int):
                         bands.append([])
                         sketches.append([])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(n, pa.int64()), pa.array(digests, pa.binary()),
+                    [part.column(0), part.column(1), pa.array(n, pa.int64()), pa.array(digests, pa.binary()),
                      pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
-                    ["id", "n_shingles", "digest", "bands", "sketch"])
+                    ["id", "text_hash", "n_shingles", "digest", "bands", "sketch"])
     return run
 
 
@@ -154,21 +154,23 @@ def _differing_bits(a: str, b: str):
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                 percent: int = 80) -> DataFrame:
-    """(``id_col``, n_shingles, component_id, kept) for every row of ``docs``.
+    """(``id_col``, n_shingles, component_id, kept, text_hash) for every row of ``docs``.
 
     n_shingles is the size of the row's set of distinct ``width``-word shingles (the whole
     sequence when it has fewer words). Rows are linked when 100 * |A and B| >= percent * |A or B|.
-    component_id is the least id reachable by links; the row with that id is kept.
+    component_id is the least id reachable by links; the row with that id is kept. text_hash is
+    Spark's xxhash64 of the text.
 
     Null, empty and blank texts have an empty set and are linked with nothing: they are kept
     under their own id. Rows with a null id are not compared: component_id is null and they
-    are kept. Rows that repeat an id are told apart by their texts only. Other columns are
-    not read. An empty table gives an empty result.
+    are kept. Rows that repeat an id are told apart by their texts: of different texts in one
+    class only one is kept, and rows that repeat both are kept or not together. Other columns
+    are not read. An empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    marks = stored(texts.mapInArrow(_sketch(width), SKETCHES), "sketches")
+    marks = stored(texts.select("id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(_sketch(width), SKETCHES), "sketches")
     sets = (marks.filter("n_shingles > 0 and id is not null").groupBy("digest")
-            .agg(F.min(F.struct("id", "n_shingles", "sketch", "bands")).alias("one"))
+            .agg(F.min(F.struct("id", "text_hash", "n_shingles", "sketch", "bands")).alias("one"))
             .select(F.col("digest").alias("node"), "one.*"))
     sets = stored(sets, "sets")
 
@@ -228,12 +230,12 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     more = confirmed(across).unionByName(dense)
     found = components(stored(links.unionByName(more), "links"))
 
-    classes = (sets.select("node", "id").join(found, "node", "left")
-               .select("node", "id", F.coalesce("component", "node").alias("class")))
-    least = classes.groupBy("class").agg(F.min("id").alias("component_id"))
-    named = classes.join(least, "class").select(F.col("node").alias("digest"), "component_id")
-    own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id"))
-    return (marks.select("id", "n_shingles", "digest").join(named, "digest", "left")
+    classes = (sets.select("node", F.struct("id", "text_hash").alias("first")).join(found, "node", "left")
+               .select("node", "first", F.coalesce("component", "node").alias("class")))
+    least = classes.groupBy("class").agg(F.min("first").alias("first"))
+    named = classes.select("node", "class").join(least, "class").select(F.col("node").alias("digest"), "first")
+    alone = (F.col("n_shingles") == 0) | F.col("id").isNull()
+    return (marks.select("id", "text_hash", "n_shingles", "digest").join(named, "digest", "left")
             .select(F.col("id").alias(id_col), "n_shingles",
-                    F.when(F.col("id").isNotNull(), own).alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True))))
+                    F.when(alone, F.col("id")).otherwise(F.col("first.id")).alias("component_id"),
+                    (alone | (F.struct("id", "text_hash") == F.col("first"))).alias("kept"), "text_hash"))

@@ -30,7 +30,7 @@ def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 def near_copy_classes(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the class of near-copies that it belongs to, on four-word shingles."""
-    return nearcopies.near_copies(_table(spark, root, "documents"), width=4)
+    return nearcopies.near_copies(_table(spark, root, "documents"), width=4).drop("text_hash")
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

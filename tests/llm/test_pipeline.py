@@ -31,3 +31,12 @@ def test_stages_on_odd_documents(spark, tmp_path):
     assert len(p.run(spark, str(tmp_path)).collect()) == len(clean) + 3
     docs.limit(0).write.mode("overwrite").parquet(f"{tmp_path}/documents.parquet")
     assert p.run(spark, str(tmp_path)).collect() == []
+
+
+def test_different_texts_under_one_id_are_different_documents(spark, tmp_path):
+    item = lambda name: " ".join(f"{name}{i}" for i in range(30))
+    rows = [(1, item("a")), (2, item("a") + " end"), (2, item("b")), (2, item("c")), (2, item("c")),
+            (3, item("d")), (3, item("d") + " end"), (4, None), (4, item("e"))]
+    left = p.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect()
+    got = sorted((r.doc_id, (r.text or "-")[0]) for r in left)
+    assert got == [(1, "a"), (2, "b"), (2, "c"), (3, "d"), (4, "-"), (4, "e")]
