@@ -1,17 +1,15 @@
 """Passages that several documents share, wherever they stand in the text.
 
-A paragraph here is every run of 50 words, so that a passage is found whole inside other
-text, too. Each paragraph is represented by its MinHash, the least hash among its
-five-word shingles; neighbouring paragraphs mostly have the same one, so a text has one
-sample for some 23 words. Two texts with 50 equal words in a row have a sample in common
-for certain. Since one boilerplate phrase can be the least hash of many paragraphs, a
-sample's two keys add the twelve words after it and those before it; at least one of the
-two keys lies inside a common passage.
-
-In each group of equal keys the first place is the pivot. The words around each other
-place are laid beside those around the pivot, and a passage is confirmed where the shingles
-of 50 aligned words have a Jaccard similarity of at least 0.8: equal text, or text with
-single words changed. Confirmed places form components, of which the first place stays.
+Two runs of 50 words are near-equal when the sets of their five-word shingles have a
+Jaccard similarity of at least 0.8. A word changed, inserted or left out in the middle still
+allows that, more does not, so near-equal runs have at least 24 equal words in a row. Of each
+24 words the least hash among the twelve-word runs is sampled: two near-equal runs have
+a sample in common for certain.
+
+In each group of equal samples the first place is the pivot, and the words around each other
+place are laid beside those around the pivot, with the words on one side moved by up to
+``MOST_SHIFT`` where that is needed. Linked places form components, of which
+the first place stays.
 """
 
 from __future__ import annotations
@@ -28,35 +26,33 @@ from shopstream.llm.components import components
 from shopstream.llm.storage import stored
 from shopstream.llm.wordhash import batches_of_words, shingles
 
-WORDS, SHINGLE, BESIDE = 50, 5, 12
+WORDS, SHINGLE = 50, 5
+RUN, SAMPLE = 24, 12                       # equal words that near-equal runs have in a row, and words of a sample
+MOST_SHIFT = 2                             # more words inserted make 50 words too different
 LEAST_SIMILARITY = 0.8
 BEFORE = WORDS - SHINGLE                   # words of context before a sample, and WORDS + SHINGLE from its start on
 CONTEXT = BEFORE + WORDS + SHINGLE
+RUNS = "start int, end int, start_b int, end_b int"
 
 
-def sample_places(words: np.ndarray) -> np.ndarray:
-    """Where the least shingle of each run of ``WORDS`` words begins; none in shorter texts."""
-    if len(words) < WORDS:
+def sample_places(words: np.ndarray, run: int = WORDS, width: int = SHINGLE) -> np.ndarray:
+    """Where the least shingle of each run of ``run`` words begins; none in shorter texts."""
+    if len(words) < run:
         return np.zeros(0, np.int64)
-    windows = sliding_window_view(shingles(words, SHINGLE), WORDS - SHINGLE + 1)
+    windows = sliding_window_view(shingles(words, width), run - width + 1)
     return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    size = SHINGLE + BESIDE
     for batch in batches:
         for part, texts in batches_of_words(batch, 1):
             ids, keys, places = [], [], []
             for i, words in zip(part.column(0).to_pylist(), texts):
-                at = sample_places(words)
+                at = sample_places(words, RUN, SAMPLE)
                 if len(at):
-                    runs = shingles(words, size)
-                    for start in (at, at - BESIDE):
-                        fits = (start >= 0) & (start < len(runs))
-                        # The two kinds of keys must not meet, or places would be compared askew.
-                        keys.append(runs[start[fits]] ^ np.uint64(start is at))
-                        places.append(at[fits])
-                        ids.append(np.full(fits.sum(), i))
+                    keys.append(shingles(words, SAMPLE)[at])
+                    places.append(at)
+                    ids.append(np.full(len(at), i))
             if ids:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids), pa.int64()), pa.array(np.concatenate(keys).view(np.int64)),
                                                   pa.array(np.concatenate(places), pa.int64())], ["id", "key", "place"])
@@ -77,31 +73,72 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array(around, pa.list_(pa.int32()))], ["id", "place", "around"])
 
 
-def common_run(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For rows of aligned words, where the common passage begins and ends; -1 and -1 where there is none."""
-    same = (a == b) & (a != 0)
-    both = sliding_window_view(same, SHINGLE, axis=1).all(axis=2)
-    in_window = WORDS - SHINGLE + 1
-    equal = sliding_window_view(both, in_window, axis=1).sum(axis=2)
-    fits = equal >= LEAST_SIMILARITY * (2 * in_window - equal)
+def _equal_shingles(same: np.ndarray) -> np.ndarray:
+    """Where ``SHINGLE`` (five) equal words begin."""
+    two = same[:, :-1] & same[:, 1:]
+    return two[:, :-3] & two[:, 2:-1] & same[:, 4:]
+
+
+def _widest(same: np.ndarray, equal: np.ndarray, longer: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where near-equal runs begin and end in rows; -1 and -1 without any. The second text's runs are ``longer`` words longer.
+
+    The longer of two runs has ``WORDS`` words.
+    """
+    whole = WORDS - SHINGLE + 1
+    in_window = whole - max(longer, 0)
+    total = np.zeros((len(equal), equal.shape[1] + 1), np.int16)
+    np.cumsum(equal, axis=1, out=total[:, 1:])
+    common = total[:, in_window:] - total[:, :-in_window]
+    fits = common >= LEAST_SIMILARITY * (2 * whole - abs(longer) - common)
     first, last = fits.argmax(axis=1), fits.shape[1] - 1 - fits[:, ::-1].argmax(axis=1)
-    within = same & (np.arange(a.shape[1]) >= first[:, None]) & (np.arange(a.shape[1]) < last[:, None] + WORDS)
-    start, end = within.argmax(axis=1), a.shape[1] - within[:, ::-1].argmax(axis=1)
+    within = same & (np.arange(same.shape[1]) >= first[:, None]) & (np.arange(same.shape[1]) < last[:, None] + in_window + SHINGLE - 1)
+    start, end = within.argmax(axis=1), same.shape[1] - within[:, ::-1].argmax(axis=1)
     found = fits.any(axis=1)
     return np.where(found, start, -1), np.where(found, end, -1)
 
 
+def common_run(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For rows of words around a common sample, start and end of the common passage in a and in b; -1 where there is none."""
+    same = (a == b) & (a != 0)
+    equal = _equal_shingles(same)
+    start, end = _widest(same, equal, 0)
+    runs = np.stack([start, end, start, end], axis=1)
+    least = int(np.floor(LEAST_SIMILARITY * (2 * (WORDS - SHINGLE + 1) - MOST_SHIFT) / (1 + LEAST_SIMILARITY)))
+    for shift in [s for n in range(1, MOST_SHIFT + 1) for s in (n, -n)]:
+        rest = np.flatnonzero(runs[:, 0] < 0)
+        if not len(rest):
+            break
+        moved = np.zeros((len(rest), a.shape[1]), b.dtype)
+        if shift > 0:
+            moved[:, :-shift] = b[rest, shift:]
+        else:
+            moved[:, -shift:] = b[rest, :shift]
+        beside = (a[rest] == moved) & (moved != 0)
+        for after in (True, False):
+            side = beside.copy()
+            side[:, slice(0, BEFORE + SAMPLE) if after else slice(BEFORE, None)] = False
+            more = _equal_shingles(side)
+            both = equal[rest] | more
+            some = np.flatnonzero(more.any(axis=1) & (both.sum(axis=1) >= least) & (runs[rest, 0] < 0))
+            if len(some):
+                start, end = _widest(same[rest[some]] | side[some], both[some], shift if after else -shift)
+                found = start >= 0
+                start, end = start[found], end[found]
+                runs[rest[some[found]]] = np.stack([start, end, start + shift * (not after), end + shift * after], axis=1)
+    return runs
+
+
 def _common(a: pd.Series, b: pd.Series) -> pd.DataFrame:
-    start, end = common_run(np.stack(a.to_list()), np.stack(b.to_list())) if len(a) else ([], [])
-    return pd.DataFrame({"start": start, "end": end})
+    runs = common_run(np.stack(a.to_list()), np.stack(b.to_list())) if len(a) else np.zeros((0, 4), int)
+    return pd.DataFrame(runs, columns=["start", "end", "start_b", "end_b"])
 
 
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(``id_col``, start, end, kept, first_id) for each passage that also stands in another document.
 
     start and end count words, end exclusive. Passages of 50 words and more are found, with
-    single words changed or not. kept is true where the passage stands first (the least id,
-    then place) and should stay; elsewhere it can be removed, and first_id names the document that keeps it.
+    single words changed, inserted or left out, or not. kept is true in the document where the passage stands first (the least
+    id) and should stay; elsewhere it can be removed, and first_id names the document that keeps it.
     Overlapping passages of one kind are joined, so a passage can go back to several first
     documents; the least is named. Documents that share nothing are not in the result, nor
     are null, empty and short texts, and rows with a null id. Rows that repeat an id count
@@ -111,23 +148,25 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     samples = stored(texts.mapInArrow(_keys, "id long, key long, place long"), "samples")
     groups = (samples.groupBy("key").agg(F.max("id").alias("last"), F.min(F.struct("id", "place")).alias("pivot"))
               .filter("last > pivot.id").select("key", "pivot"))
-    pairs = stored(samples.join(groups, "key").filter("id > pivot.id")
-                   .select(F.struct("id", "place").alias("a"), F.col("pivot").alias("b")).distinct(), "pairs")
+    pairs = stored(samples.join(groups, "key").select("key", F.struct("id", "place").alias("a"), F.col("pivot").alias("b"))
+                   .filter("a <> b").distinct(), "pairs")
 
     points = pairs.select("a.*").unionByName(pairs.select("b.*")).distinct().groupBy("id").agg(F.collect_list("place").alias("places"))
     around = stored(texts.join(points, "id").select("id", "text", "places").mapInArrow(_contexts, "id long, place long, around array<int>")
                     .select(F.struct("id", "place").alias("at"), "around"), "contexts")
-    common = F.pandas_udf(_common, "struct<start:int,end:int>")
-    aligned = (pairs.join(around.toDF("a", "around_a"), "a").join(around.toDF("b", "around_b"), "b")
-               .select("a", "b", common("around_a", "around_b").alias("run")).filter("run.start >= 0"))
-    aligned = stored(aligned, "passages")
+    common = F.pandas_udf(_common, f"struct<{RUNS.replace(' int', ':int')}>")
+    compared = stored(pairs.join(around.toDF("a", "around_a"), "a").join(around.toDF("b", "around_b"), "b")
+                      .select("key", "a", "b", common("around_a", "around_b").alias("run")), "compared")
+
+    aligned = stored(compared.filter("run.start >= 0 and a.id <> b.id").select("a", "b", "run"), "passages")
     firsts = components(aligned.select("a", "b"))
 
-    spans = aligned.select(F.col("a").alias("node"), "run").unionByName(aligned.select(F.col("b").alias("node"), "run"))
+    spans = (aligned.select(F.col("a").alias("node"), F.struct("run.start", "run.end").alias("run"))
+             .unionByName(aligned.select(F.col("b").alias("node"), F.struct(F.col("run.start_b").alias("start"), F.col("run.end_b").alias("end")).alias("run"))))
     spans = (spans.join(firsts, "node")
              .select(F.col("node.id").alias("id"), (F.col("node.place") - BEFORE + F.col("run.start")).alias("start"),
                      (F.col("node.place") - BEFORE + F.col("run.end")).alias("end"),
-                     (F.col("node") == F.col("component")).alias("kept"), F.col("component.id").alias("first_id")).distinct())
+                     (F.col("node.id") == F.col("component.id")).alias("kept"), F.col("component.id").alias("first_id")).distinct())
     by_place = Window.partitionBy("id", "kept").orderBy("start", "end")
     reached = F.max("end").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
     joined = (spans.withColumn("new", F.coalesce((F.col("start") > reached).cast("int"), F.lit(1)))

@@ -47,3 +47,26 @@ def test_every_run_of_fifty_words_has_its_least_shingle_sampled():
     places, all_shingles = set(passages.sample_places(words).tolist()), shingles(words, 5)
     assert all(int(all_shingles[k:k + 46].argmin()) + k in places for k in range(len(words) - 49))
     assert len(places) < 700 / 15
+
+
+def test_inserted_and_missing_words(spark):
+    rng = random.Random(4)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    rows, want = [], set()
+    for case in range(60):
+        size, at = (50, 60, 80)[case % 3], 10 * case
+        passage = words(size)
+        middle = size // 2
+        changed = passage[:middle] + words(1) + passage[middle:] if case % 2 else passage[:middle] + passage[middle + 1:]
+        rows += [(at, words(40) + passage + words(40)), (at + 1, words(30) + changed + words(50))]
+        want |= {at, at + 1}
+    got = passages.shared_passages(spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got} == want
+    text = dict(rows)
+    assert all(r.end - r.start >= 47 and r.end <= len(text[r.doc_id]) for r in got)
+
+
+def test_every_run_of_equal_words_has_a_sample():
+    words = np.random.default_rng(3).integers(0, 2**63, 700, dtype=np.uint64)
+    places = passages.sample_places(words, passages.RUN, passages.SAMPLE)
+    assert all(((places >= k) & (places + passages.SAMPLE <= k + passages.RUN)).any() for k in range(700 - passages.RUN + 1))
