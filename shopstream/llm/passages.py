@@ -8,7 +8,9 @@ a sample in common for certain.
 
 In each group of equal samples the first place is the pivot, and the words around each other
 place are laid beside those around the pivot, with the words on one side moved by up to
-``MOST_SHIFT`` where that is needed. Linked places form components, of which
+``MOST_SHIFT`` where that is needed. Places unlike the pivot, such as those that share only a
+boilerplate line with it, are then compared with all others of their group, in cells of
+bounded size that give only the links that matter. Linked places form components, of which
 the first place stays.
 """
 
@@ -32,6 +34,7 @@ MOST_SHIFT = 2                             # more words inserted make 50 words t
 LEAST_SIMILARITY = 0.8
 BEFORE = WORDS - SHINGLE                   # words of context before a sample, and WORDS + SHINGLE from its start on
 CONTEXT = BEFORE + WORDS + SHINGLE
+CELL_PLACES = 1024                         # places on either side of a cell
 RUNS = "start int, end int, start_b int, end_b int"
 
 
@@ -133,6 +136,31 @@ def _common(a: pd.Series, b: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(runs, columns=["start", "end", "start_b", "end_b"])
 
 
+def _cell_links(cell: pd.DataFrame) -> pd.DataFrame:
+    """Links of the places marked ``apart`` with the others: for each its widest passage, and one link for any two parts joined."""
+    cell = cell.sort_values(["id", "place"])
+    words, ids, places = np.stack(cell["around"].to_list()), cell["id"].to_numpy(), cell["place"].to_numpy()
+    apart, others = np.flatnonzero(cell["apart"]), np.flatnonzero(~cell["apart"])
+    part, links = np.arange(len(cell)), []
+    for i in apart:
+        near = others[ids[others] != ids[i]]
+        same = words[near] == words[i]
+        # Near-equal runs share RUN words around the sample.
+        in_row = same[:, BEFORE + SAMPLE:].argmin(axis=1) + same[:, BEFORE - 1::-1].argmin(axis=1) + SAMPLE
+        near = near[(in_row >= RUN) | same[:, BEFORE + SAMPLE:].all(axis=1) | same[:, :BEFORE].all(axis=1)]
+        if not len(near):
+            continue
+        runs = common_run(np.broadcast_to(words[i], (len(near), CONTEXT)), words[near])
+        near, runs = near[runs[:, 0] >= 0], runs[runs[:, 0] >= 0]
+        if not len(near):
+            continue
+        take = {int((runs[:, 1] - runs[:, 0]).argmax())}
+        take.update(np.unique(part[near], return_index=True)[1][np.unique(part[near]) != part[i]].tolist())
+        links += [(ids[i], places[i], ids[near[k]], places[near[k]], *runs[k]) for k in take]
+        part[np.isin(part, part[near])] = part[i]
+    return pd.DataFrame(links, columns=["id", "place", "id_b", "place_b", "start", "end", "start_b", "end_b"])
+
+
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(``id_col``, start, end, kept, first_id) for each passage that also stands in another document.
 
@@ -158,7 +186,20 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     compared = stored(pairs.join(around.toDF("a", "around_a"), "a").join(around.toDF("b", "around_b"), "b")
                       .select("key", "a", "b", common("around_a", "around_b").alias("run")), "compared")
 
-    aligned = stored(compared.filter("run.start >= 0 and a.id <> b.id").select("a", "b", "run"), "passages")
+    # Groups with places unlike the pivot: each of these meets all others, part by part.
+    sizes = (compared.groupBy("key").agg(F.count("*").alias("n"), F.count_if(F.col("run.start") < 0).alias("n_apart"))
+             .filter("n_apart > 0 and n > 1")
+             .select("key", F.ceil(F.col("n") / CELL_PLACES).alias("parts"), F.ceil(F.col("n_apart") / CELL_PLACES).alias("parts_apart")))
+    left = compared.join(sizes, "key").select("key", F.col("a").alias("at"), (F.col("run.start") < 0).alias("apart"), "parts", "parts_apart")
+    numbers = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    own = lambda n: F.pmod(F.xxhash64("at"), F.col(n))
+    cells = (left.filter("apart").select("key", "at", "apart", own("parts_apart").alias("i"), numbers("parts").alias("j"))
+             .unionByName(left.select("key", "at", F.lit(False).alias("apart"), numbers("parts_apart").alias("i"), own("parts").alias("j"))))
+    more = (cells.join(around, "at").select("key", "i", "j", "at.*", "apart", "around").groupBy("key", "i", "j")
+            .applyInPandas(_cell_links, f"id long, place long, id_b long, place_b long, {RUNS}")
+            .select(F.struct("id", "place").alias("a"), F.struct(F.col("id_b").alias("id"), F.col("place_b").alias("place")).alias("b"),
+                    F.struct("start", "end", "start_b", "end_b").alias("run")))
+    aligned = stored(compared.filter("run.start >= 0 and a.id <> b.id").select("a", "b", "run").unionByName(more), "passages")
     firsts = components(aligned.select("a", "b"))
 
     spans = (aligned.select(F.col("a").alias("node"), F.struct("run.start", "run.end").alias("run"))

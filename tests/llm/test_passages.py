@@ -66,6 +66,27 @@ def test_inserted_and_missing_words(spark):
     assert all(r.end - r.start >= 47 and r.end <= len(text[r.doc_id]) for r in got)
 
 
+def test_passages_around_common_lines(spark):
+    rng = random.Random(9)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    rows, want = [], set()
+    for case in range(60):          # the first document shares only common words with the others
+        at, common = 1000 + 10 * case, words((35, 44)[case % 2])
+        passage = words(10) + common + words(10)
+        rows += [(at, words(40) + common + words(40)), (at + 1, words(40) + passage + words(40)), (at + 2, words(20) + passage + words(40))]
+        want |= {at + 1, at + 2}
+    line = words(40)                # a line that stands in many documents
+    rows += [(2000 + i, words(30) + line + words(30)) for i in range(300)]
+    passage = words(8) + line + words(8)
+    rows += [(3000 + i, words(30) + passage + words(30)) for i in range(3)]
+    want |= {3000, 3001, 3002}
+    got = passages.shared_passages(spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got} == want
+    assert {r.doc_id: (r.end - r.start, r.first_id) for r in got}[3002] == (56, 3000)
+    text = dict(rows)
+    assert all(r.end - r.start >= 47 and r.end <= len(text[r.doc_id]) for r in got)
+
+
 def test_every_run_of_equal_words_has_a_sample():
     words = np.random.default_rng(3).integers(0, 2**63, 700, dtype=np.uint64)
     places = passages.sample_places(words, passages.RUN, passages.SAMPLE)
