@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shopstream.llm import (bytepairs, contamination, hosttrust, nearcopies, passages, secretspans, surrogates, tokenfiles,
-                            toxicity, vectors)
+from shopstream.llm import (bytepairs, commonlines, contamination, hosttrust, nearcopies, negatives, passages, phrases,
+                            secretspans, surrogates, tokenfiles, toxicity, vectors)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -102,3 +102,21 @@ def personal_data_surrogates(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every passage of 50 words and more that several documents share, and which document keeps it."""
     return passages.shared_passages(_table(spark, root, "documents"))
+
+
+def common_line_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text without the lines that ten documents and more share: counts and digest."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    cleaned = commonlines.LineIndex.empty(spark, min_docs=10).add(docs).clean(docs)
+    return cleaned.select("doc_id", "cleaned.n_lines", "cleaned.n_dropped", F.sha2("cleaned.text", 256).alias("kept_sha256"))
+
+
+def mined_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding; every seventh row first gets the next label, as a wrong one."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(_table(spark, root, "embeddings").withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 closest phrases of two and three words in each language of the documents."""
+    return phrases.collocations(_table(spark, root, "documents"))
