@@ -25,11 +25,12 @@ from shopstream.llm.storage import stored
 from shopstream.llm.wordhash import mix
 
 MOST_FILTER_BITS = 1 << 28       # bound of the bitmap sent to all tasks: 32 MB
-SAMPLE_TEXTS = 2_000             # texts that the borders between ranges are taken from, none of them longer than
-SAMPLE_CHARS = 20_000            # this; the borders only share out the work
+SAMPLE_TEXTS = 1_000             # about as many texts give the borders between ranges, which only share out the
+SAMPLE_CHARS = 20_000            # work; none of them is longer than this
 RANGE_PHRASES = 100_000          # phrases aimed at in a range
-SLICE_BYTES = 4 << 20            # text hashed at once
-CHUNK_BYTES = 64 << 20           # text counted before automata are built
+SLICE_BYTES = 1 << 20            # text hashed at once
+HELD_HASHES = 2_000_000          # hashes and phrases that a task holds before it passes their counts on
+HELD_PHRASES = 200_000
 
 _rng = np.random.default_rng(7)
 _BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -107,7 +108,7 @@ def _frequent(texts: DataFrame, min_count: int) -> np.ndarray:
                 keys, n = np.unique(mix(found ^ _seed(lang)), return_counts=True)
                 parts.append((keys, n))
                 size += len(keys)
-            if size > CHUNK_BYTES // 16:
+            if size > HELD_HASHES:
                 yield from counted()
                 parts, size = [], 0
         if parts:
@@ -128,7 +129,9 @@ def _frequent(texts: DataFrame, min_count: int) -> np.ndarray:
 def _borders(texts: DataFrame, max_words: int, ranges: int) -> list[bytes]:
     """``ranges`` - 1 phrases that cut a bounded sample of phrases into even parts."""
     found = []
-    for row in texts.filter(F.length("text") <= SAMPLE_CHARS).orderBy(F.xxhash64("text")).limit(SAMPLE_TEXTS).collect():
+    one_in = F.lit(max(1, texts.count() // SAMPLE_TEXTS))
+    some = texts.filter((F.pmod(F.xxhash64("text"), one_in) == 0) & (F.length("text") <= SAMPLE_CHARS))
+    for row in some.limit(2 * SAMPLE_TEXTS).collect():
         text = row.text.encode().lower()
         start, end, _, joined = _words(text)
         for i in range(len(start) - max_words + 1):
@@ -155,7 +158,6 @@ def phrase_counts(texts: DataFrame, max_words: int, min_count: int) -> tuple[Dat
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         found: dict[str, dict[bytes, int]] = defaultdict(lambda: defaultdict(int))
-        size = 0
 
         def automata() -> Iterator[pd.DataFrame]:
             for lang, phrases in found.items():
@@ -184,10 +186,8 @@ def phrase_counts(texts: DataFrame, max_words: int, min_count: int) -> tuple[Dat
                     fits = pair
                 else:
                     fits = fits[:-1] & pair[n - 1:]
-            size += len(text)
-            if size > CHUNK_BYTES:
+            if sum(map(len, found.values())) > HELD_PHRASES:
                 yield from automata()
-                size = 0
         yield from automata()
 
     def count_arrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
