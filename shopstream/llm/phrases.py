@@ -1,10 +1,10 @@
 """Collocations: phrases whose words stand together more often than their parts would.
 
-A phrase can only be frequent if all pairs of neighbouring words in it are. A first pass
-counts hashes of words and pairs and keeps the frequent ones in a bitmap of bounded size;
-it may let rare phrases through but never holds back a frequent one. In a second pass
-each task counts the phrases that pass, sorts them and builds automata that map phrases to
-counts, one for each range of phrases. The automata of a range are then united, counts
+A phrase can only be frequent if its parts are. So hashes of words are counted first, then
+those of pairs of frequent words, and so on; the frequent ones of each length are kept in a
+bitmap of bounded size, which may let rare phrases through but never holds back a frequent
+one. Then each task counts the phrases that pass, sorts them and builds automata that map
+phrases to counts, one for each range of phrases. The automata of a range are then united, counts
 summed, and the parts of each candidate are looked up in the united automata.
 """
 
@@ -25,12 +25,12 @@ from shopstream.llm.storage import stored
 from shopstream.llm.wordhash import mix
 
 MOST_FILTER_BITS = 1 << 28       # bound of the bitmap sent to all tasks: 32 MB
-SAMPLE_TEXTS = 1_000             # about as many texts give the borders between ranges, which only share out the
+SAMPLE_TEXTS = 300               # about as many texts give the borders between ranges, which only share out the
 SAMPLE_CHARS = 20_000            # work; none of them is longer than this
 RANGE_PHRASES = 100_000          # phrases aimed at in a range
 SLICE_BYTES = 1 << 20            # text hashed at once
 HELD_HASHES = 2_000_000          # hashes and phrases that a task holds before it passes their counts on
-HELD_PHRASES = 200_000
+HELD_PHRASES = 500_000
 
 _rng = np.random.default_rng(7)
 _BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -62,11 +62,6 @@ def _words(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
     return start, end, hashes, np.append(piece[1:] == piece[:-1], False) if len(start) else np.zeros(0, bool)
 
 
-def _longer(hashes: np.ndarray, words: np.ndarray, n: int) -> np.ndarray:
-    """Hashes of phrases of ``n + 1`` words, from those of their first ``n`` and the word after."""
-    return mix(hashes[: len(hashes) - 1] * _STEP + words[n:])
-
-
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     """(lang, texts) in slices; texts are ended by line feeds, and A-Z is turned into a-z."""
     held: dict[str, list[bytes]] = defaultdict(list)
@@ -83,39 +78,53 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
         yield lang, b"\n".join(texts)
 
 
-def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, at = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    return keys, np.bincount(at, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
-
-
 def _seed(lang: str) -> np.uint64:
     return np.uint64(int.from_bytes(lang.encode()[-8:], "little") * 2 + 1 & 2**64 - 1)
 
 
-def _frequent(texts: DataFrame, min_count: int) -> np.ndarray:
-    """A bitmap in which the hash of every word and pair of at least ``min_count`` occurrences is set."""
+def _runs(text: bytes, lang: str, bitmaps: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For runs of 1, 2, ... words: their hashes and first words, without those that ``bitmaps`` rule out.
+
+    The last are one word longer than any that the bitmaps know; all their parts may be frequent.
+    """
+    _, _, words, joined = _words(text)
+    seed, hashes, fits = _seed(lang), words, np.ones(len(words), bool)
+    for n in range(1, len(bitmaps) + 2):
+        keys = mix(hashes ^ seed)
+        if n <= len(bitmaps):
+            bits = bitmaps[n - 1]
+            place = keys & np.uint64(len(bits) * 8 - 1)
+            fits = fits & (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        at = np.flatnonzero(fits)
+        yield keys[at], at
+        if len(hashes) < 2:
+            return
+        hashes = mix(hashes[:-1] * _STEP + words[n:])
+        fits = fits[:-1] & fits[1:] & joined[: len(hashes)]
+
+
+def _frequent(texts: DataFrame, bitmaps: list[np.ndarray], min_count: int) -> np.ndarray:
+    """A bitmap in which the hashes of the next longer runs with at least ``min_count`` occurrences are set."""
+    level, sent = len(bitmaps), texts.sparkSession.sparkContext.broadcast(bitmaps)
+
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, size = [], 0
+        held: list[np.ndarray] = []
 
         def counted() -> Iterator[pa.RecordBatch]:
-            keys, n = _summed(parts)
+            keys, n = np.unique(np.concatenate(held), return_counts=True)
             for at in range(0, len(keys), 100_000):
                 yield pa.RecordBatch.from_arrays([pa.array(keys[at: at + 100_000].view(np.int64)), pa.array(n[at: at + 100_000])], ["h", "n"])
+            held.clear()
 
         for lang, text in _slices(batches):
-            _, _, words, joined = _words(text)
-            for found in (words, _longer(words, words, 1)[joined[:-1]] if len(words) else words):
-                keys, n = np.unique(mix(found ^ _seed(lang)), return_counts=True)
-                parts.append((keys, n))
-                size += len(keys)
-            if size > HELD_HASHES:
+            held += [keys for n, (keys, _) in enumerate(_runs(text, lang, sent.value)) if n == level]
+            if sum(map(len, held)) > HELD_HASHES:
                 yield from counted()
-                parts, size = [], 0
-        if parts:
+        if held:
             yield from counted()
 
     known = stored(texts.mapInArrow(hashes, "h long, n long").groupBy("h").agg(F.sum("n").alias("n"))
-                   .filter(F.col("n") >= min_count).select("h"), "frequent-pairs")
+                   .filter(F.col("n") >= min_count).select("h"), "frequent-phrases")
     bits = min(MOST_FILTER_BITS, max(1 << 15, 1 << (16 * known.count()).bit_length()))
     place = F.pmod("h", F.lit(bits))
     blocks = (known.groupBy(F.floor(place / 32768).alias("block"))
@@ -147,14 +156,12 @@ def phrase_counts(texts: DataFrame, max_words: int, min_count: int) -> tuple[Dat
     They hold all phrases of up to ``max_words`` words with at least ``min_count`` occurrences, and
     some rarer ones whose counts are right too; the empty phrase counts all words.
     """
-    bitmap = _frequent(texts, min_count)
-    frequent = int(np.bitwise_count(bitmap).sum())
-    borders = _borders(texts, max_words, max(1, frequent * 2 // RANGE_PHRASES))
-    sent = texts.sparkSession.sparkContext.broadcast(bitmap)
-
-    def held(hashes: np.ndarray, seed: np.uint64) -> np.ndarray:
-        place = mix(hashes ^ seed) & np.uint64(len(sent.value) * 8 - 1)
-        return (sent.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    bitmaps: list[np.ndarray] = []
+    for _ in range(max_words):
+        bitmaps.append(_frequent(texts, bitmaps, min_count))
+    frequent = sum(int(np.bitwise_count(b).sum()) for b in bitmaps)
+    borders = _borders(texts, max_words, max(1, frequent // RANGE_PHRASES))
+    sent = texts.sparkSession.sparkContext.broadcast(bitmaps)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         found: dict[str, dict[bytes, int]] = defaultdict(lambda: defaultdict(int))
@@ -166,26 +173,13 @@ def phrase_counts(texts: DataFrame, max_words: int, min_count: int) -> tuple[Dat
             found.clear()
 
         for lang, text in _slices(batches):
-            start, end, words, joined = _words(text)
-            found[lang][b""] += len(words)
-            if not len(words):
-                continue
-            seed, hashes = _seed(lang), words
-            fits = pair = held(words, seed)
-            for n in range(1, max_words + 1):
-                at = np.flatnonzero(fits)
-                _, one, times = np.unique(hashes[at], return_index=True, return_counts=True)
+            start, end, _, _ = _words(text)
+            found[lang][b""] += len(start)
+            for n, (keys, at) in zip(range(1, max_words + 1), _runs(text, lang, sent.value)):
+                _, one, times = np.unique(keys, return_index=True, return_counts=True)
                 for i, many in zip(at[one].tolist(), times.tolist()):
                     phrase = text[start[i]: end[i]] if n == 1 else b" ".join([text[a:b] for a, b in zip(start[i: i + n], end[i: i + n])])
                     found[lang][phrase] += many
-                if n == max_words or len(hashes) < 2:
-                    break
-                hashes = _longer(hashes, words, n)
-                if n == 1:
-                    pair = joined[:-1] & held(hashes, seed)
-                    fits = pair
-                else:
-                    fits = fits[:-1] & pair[n - 1:]
             if sum(map(len, found.values())) > HELD_PHRASES:
                 yield from automata()
         yield from automata()
