@@ -1,12 +1,10 @@
 """JSON parsing that keeps values as text the way they were sent.
 
-``from_json`` into ``MAP<STRING,STRING>`` keeps strings unquoted, integers and
-short decimals as written (``0.0`` stays ``0.0``) and nested values as compact
-JSON, but renders other fractional numbers through a double, which loses digits
-of large amounts (``1234567890123456.78``). The variant parser keeps every digit
-but drops trailing zeros. :func:`exact_object_map` takes the first and, only
-for values whose double rendering could differ from the text, the second; the
-second parse runs only for the rare rows that need it.
+``from_json`` into ``MAP<STRING,STRING>`` keeps strings unquoted, whole numbers as
+written and nested values as compact JSON, but renders fractional numbers through a
+double (``1.10`` becomes ``1.1``, and large amounts lose digits). :func:`exact_object_map`
+therefore takes fractional numbers from a second reading of the line, in which every number
+stands in quotes; only rows that have such numbers are read twice.
 """
 
 from __future__ import annotations
@@ -16,8 +14,10 @@ from pyspark.sql import Column, functions as F
 CORRUPT = "_corrupt_record"
 PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
 
-# A double rendering that may not equal the text: exponent form or 16+ digit runs.
-_INEXACT = "[0-9][eE]|[0-9]{16}"
+# How a double is rendered: always with a fraction or an exponent.
+_FRACTION = r"^-?[0-9]+[.E]"
+# The text up to the next number outside strings, and that number. Each match begins where the last one ended.
+_NUMBER = r'''\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'''
 
 
 def parse_struct(line: Column, schema: str) -> Column:
@@ -29,14 +29,15 @@ def is_json_object(line: Column, parsed: Column) -> Column:
     """True when ``line`` is one JSON object and nothing else.
 
     Only lines that the struct parse flagged are parsed again. Since parsers stop after
-    the first value, the line is also read as a member of an object: the member after it
-    is found only when no other text follows the line's own object.
+    the first value, the line is also read as the first element of an array whose second
+    is the line's own hash: it stands there only when nothing else follows the line's object.
     """
     flagged = parsed.isNull() | parsed[CORRUPT].isNotNull()
     kind = F.schema_of_variant(F.try_parse_json(line))
     an_object = F.when(flagged, F.coalesce(kind.startswith("OBJECT"), F.lit(False))).otherwise(F.lit(True))
-    after = F.get_json_object(F.concat(F.lit('{"line":'), line, F.lit(',"after":1}')), "$.after")
-    return an_object & after.isNotNull()
+    mark = F.xxhash64(line).cast("string")
+    second = F.get_json_object(F.concat(F.lit("["), line, F.lit(","), mark, F.lit("]")), "$[1]")
+    return an_object & F.coalesce(second == mark, F.lit(False))
 
 
 def variant_string(v: Column) -> Column:
@@ -44,13 +45,29 @@ def variant_string(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
-def exact_object_map(line: Column, path: str, parsed_map: Column) -> Column:
-    """``parsed_map`` with values whose double rendering may be inexact replaced by exact text."""
-    needs_fix = F.exists(F.map_values(parsed_map), lambda v: v.rlike(_INEXACT))
-    exact = F.try_variant_get(F.try_parse_json(line), path, "map<string,string>")
-    fixed = F.map_zip_with(parsed_map, exact,
-                           lambda k, a, b: F.when(a.rlike(_INEXACT), b).otherwise(a))
-    return F.when(needs_fix, fixed).otherwise(parsed_map)
+def _has_fractions(values: Column) -> Column:
+    return F.exists(F.map_values(values), lambda v: v.rlike(_FRACTION))
+
+
+def _numbers_as_text(line: Column, name: str, kind: str) -> Column:
+    """Member ``name`` of ``line``, read with every number in quotes."""
+    quoted = F.regexp_replace(line, F.lit(_NUMBER), F.lit('$1"$2"'))
+    return F.from_json(quoted, f"struct<`{name}`:{kind}>", {"allowSingleQuotes": "false"})[name]
+
+
+def _written(parsed: Column, texts: Column) -> Column:
+    return F.map_zip_with(parsed, texts, lambda k, a, b: F.when(a.rlike(_FRACTION), b).otherwise(a))
+
+
+def exact_object_map(line: Column, name: str, parsed: Column) -> Column:
+    """``parsed``, the object in member ``name`` of ``line``, with fractional numbers as they were written."""
+    return F.when(_has_fractions(parsed), _written(parsed, _numbers_as_text(line, name, "map<string,string>"))).otherwise(parsed)
+
+
+def exact_object_maps(line: Column, name: str, parsed: Column) -> Column:
+    """The same for a member that is an array of objects."""
+    texts = _numbers_as_text(line, name, "array<map<string,string>>")
+    return F.when(F.exists(parsed, _has_fractions), F.zip_with(parsed, texts, _written)).otherwise(parsed)
 
 
 def whole_number(text: Column) -> Column:

@@ -47,7 +47,7 @@ def parse_changes(feed: DataFrame) -> DataFrame:
         parsed,
         F.col("seq"), F.col("received_at"), reason.alias("reason"), table.alias("table_name"),
         operation.alias("operation"),
-        F.when(reason.isNull(), exact_object_map(F.col("line"), "$.data", data)).alias("data"))
+        F.when(reason.isNull(), exact_object_map(F.col("line"), "data", data)).alias("data"))
 
 
 def clean_db_changes(feed: DataFrame) -> DataFrame:

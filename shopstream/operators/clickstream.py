@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from shopstream.functions.jsontext import (CORRUPT, is_json_object, parse_struct, project_once,
+from shopstream.functions.jsontext import (CORRUPT, exact_object_map, exact_object_maps, is_json_object, parse_struct, project_once,
                                            variant_string, whole_int, whole_number)
 from shopstream.functions.timefmt import local_date
 
@@ -47,8 +47,8 @@ def parse_events(raw: DataFrame) -> DataFrame:
         F.col("received_at"), F.col("line"), reason.alias("reason"), mid.alias("mid"),
         j["common"]["uid"].alias("uid"), j["common"]["is_new"].alias("is_new"),
         j["common"]["vc"].alias("vc"), j["common"]["ch"].alias("ch"), j["common"]["ar"].alias("ar"),
-        j["ts"].alias("ts"), j["start"].alias("start"), j["page"].alias("page"),
-        j["err"].alias("err"), j["displays"].alias("displays"))
+        j["ts"].alias("ts"), *[exact_object_map(F.col("line"), c, j[c]).alias(c) for c in ["start", "page", "err"]],
+        exact_object_maps(F.col("line"), "displays", j["displays"]).alias("displays"))
 
 
 def valid_events(raw: DataFrame) -> DataFrame:
