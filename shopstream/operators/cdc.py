@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from shopstream.functions.jsontext import (CORRUPT, exact_object_map, is_json_object,
                                            parse_struct, project_once, variant_string)
 
-CHANGE_SCHEMA = f"struct<table:variant,type:variant,data:map<string,string>,{CORRUPT}:string>"
+CHANGE_SCHEMA = f"struct<table:variant,type:variant,ts:variant,data:map<string,string>,{CORRUPT}:string>"
 RULE_COLUMNS = ["source_table", "operate_type", "sink_type", "sink_table", "sink_columns",
                 "sink_pk", "sink_extend"]
 
@@ -27,7 +27,7 @@ MIN_SEQ = -(2 ** 63)
 
 
 def parse_changes(feed: DataFrame) -> DataFrame:
-    """Every change record with table, operation, exact data map and a reject ``reason``."""
+    """Every change record with table, operation, commit time, exact data map and a reject ``reason``."""
     parsed = feed.select("seq", "received_at", "line",
                          parse_struct(F.col("line"), CHANGE_SCHEMA).alias("j"))
     j = F.col("j")
@@ -46,7 +46,8 @@ def parse_changes(feed: DataFrame) -> DataFrame:
     return project_once(
         parsed,
         F.col("seq"), F.col("received_at"), reason.alias("reason"), table.alias("table_name"),
-        operation.alias("operation"),
+        operation.alias("operation"), F.col("line"),
+        F.when(F.schema_of_variant(j["ts"]) == "BIGINT", F.try_variant_get(j["ts"], "$", "bigint")).alias("commit_ts"),
         F.when(reason.isNull(), exact_object_map(F.col("line"), "data", data)).alias("data"))
 
 

@@ -144,6 +144,21 @@ ORDER_WIDE_COLUMNS = [
     "spu_name", "tm_name", "category3_name"]
 
 
+_WIDE_LINE = (
+    "detail_id bigint, order_id bigint, sku_id bigint, order_price decimal(18,2), sku_num bigint, sku_name string, "
+    "province_id bigint, order_status string, user_id bigint, total_amount decimal(18,2), "
+    "activity_reduce_amount decimal(18,2), coupon_reduce_amount decimal(18,2), original_total_amount decimal(18,2), "
+    "feight_fee decimal(18,2), split_feight_fee decimal(18,2), split_activity_amount decimal(18,2), "
+    "split_coupon_amount decimal(18,2), split_total_amount decimal(18,2), expire_time string, operate_time string, "
+    "create_date string, create_hour string, province_name string, province_area_code string, province_iso_code string, "
+    "province_3166_2_code string, user_age int, user_gender string, spu_id bigint, tm_id bigint, category3_id bigint, "
+    "spu_name string, tm_name string, category3_name string, create_ms bigint")
+#: Fields of the messages in the order-wide and payment-wide topics.
+ORDER_WIDE_MESSAGE = f"{_WIDE_LINE}, create_time string"
+PAYMENT_WIDE_MESSAGE = (f"{_WIDE_LINE}, payment_id bigint, payment_order_id bigint, payment_type string, subject string, "
+                        "payment_create_time string, callback_time string, callback_ms bigint, order_create_time string")
+
+
 def order_wide_rows(pairs: DataFrame, dims: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Order-wide rows (all columns plus ``create_ms`` and the two fact seqs).
 

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from shopstream.functions.timefmt import DAY_MS, parse_local, parse_local_ms
 from shopstream.operators import cdc, clickstream as cs, dimensions as dm, orders as od, stats as st
 from shopstream.operators.keywords import explode_keywords, product_keyword_stats, search_keyword_stats
 from shopstream.session import materialize
@@ -23,12 +24,17 @@ class Warehouse:
     """Lazily built layers of one job over the raw tables in ``root``.
 
     ``store_shared`` (default True) stores layers read by several stages; turn it
-    off to keep one fully lazy plan.
+    off to keep one fully lazy plan. ``received_before`` (local time) leaves out raw
+    rows that arrived later.
     """
 
     def __init__(self, spark: SparkSession, root: str, store_shared: bool = True,
-                 as_of: str = od.DEFAULT_AS_OF):
+                 as_of: str = od.DEFAULT_AS_OF, received_before: str | None = None):
         self.spark, self.root, self.store_shared, self.as_of = spark, root, store_shared, as_of
+        self.received_before = received_before
+
+    def _arrived(self, raw: DataFrame) -> DataFrame:
+        return raw if self.received_before is None else raw.filter(F.col("received_at") < parse_local(F.lit(self.received_before)))
 
     def _shared(self, df: DataFrame) -> DataFrame:
         return materialize(df) if self.store_shared else df
@@ -37,14 +43,14 @@ class Warehouse:
     @cached_property
     def events(self) -> DataFrame:
         """Valid parsed events; stored, since the new-visitor repair reads them twice."""
-        return self._shared(cs.valid_events(tb.app_log(self.spark, self.root)))
+        return self._shared(cs.valid_events(self._arrived(tb.app_log(self.spark, self.root))))
 
     @cached_property
     def pages(self) -> DataFrame:
         """Page events with is_new as sent; stored, since clicks and impressions both read them."""
         if "events" in self.__dict__:
             return cs.page_events(self.events)
-        return self._shared(cs.page_events(cs.valid_events(tb.app_log(self.spark, self.root))))
+        return self._shared(cs.page_events(cs.valid_events(self._arrived(tb.app_log(self.spark, self.root)))))
 
     @cached_property
     def repaired_pages(self) -> DataFrame:
@@ -64,7 +70,7 @@ class Warehouse:
 
     @cached_property
     def routed(self) -> DataFrame:
-        clean = cdc.clean_db_changes(tb.change_feed(self.spark, self.root))
+        clean = cdc.clean_db_changes(self._arrived(tb.change_feed(self.spark, self.root)))
         return self._shared(cdc.route_db_changes(clean, self.rule_history))
 
     @cached_property
@@ -114,6 +120,17 @@ class Warehouse:
         return (search_keyword_stats(self.search_keyword_rows)
                 .unionByName(product_keyword_stats(self.product_stats())))
 
+    def statistics(self, day: str | None = None) -> dict[str, DataFrame]:
+        """The four statistics tables by name, of all days or computed for one local day only."""
+        def of_day(rows: DataFrame, ms: str) -> DataFrame:
+            start = parse_local_ms(F.lit(f"{day} 00:00:00"))
+            return rows if day is None else rows.filter((F.col(ms) >= start) & (F.col(ms) < start + DAY_MS))
+
+        return {"visitor_stats": st.visitor_stats(of_day(self.visitor_measures, "_ms")),
+                "product_stats": st.product_stats(of_day(self.product_measures, "_ms"), self.dims),
+                "province_stats": st.province_stats(of_day(self.order_wide_rows, "create_ms")),
+                "search_keyword_stats": search_keyword_stats(of_day(self.search_keyword_rows, "ts"))}
+
 
 # Single-consumer shortcuts: one lazy plan, nothing stored.
 

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shopstream.functions.timefmt import DAY_MS, day_text_of_param, local_date
 from shopstream.operators import cdc, clickstream as cs, dimensions as dm, keywords as kw
-from shopstream.operators import orders as od, reports as rp, stats as st
+from shopstream.operators import mirror as mr, orders as od, reports as rp
 from shopstream.plans import layers as L
 from shopstream.plans.layers import Warehouse
+from shopstream.session import job_folder, materialize
 from shopstream.sources import tables as tb
+from shopstream.sources.statistics import read_days, store_days
 
 # ---------------------------------------------------------------- change feed
 
@@ -61,6 +63,18 @@ def dim_table_history(spark: SparkSession, root: str) -> DataFrame:
     return dm.dim_table_history(L.routed(spark, root))
 
 
+def source_table_mirror(spark: SparkSession, root: str) -> DataFrame:
+    """The current rows of every source table; the mirror's state is stored for later changes to be merged in."""
+    changes = materialize(mr.row_changes(tb.change_feed(spark, root)))
+    path = job_folder(spark, "source-mirror")
+    mr.merge_changes(None, changes).write.partitionBy("table_name").parquet(path)
+    return mr.current_rows(spark.read.parquet(path).withColumn("table_name", F.col("table_name").cast("string")))
+
+
+def net_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return mr.net_revenue(source_table_mirror(spark, root))
+
+
 def rejects_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Rejected log lines and change records by local arrival day, feed and reason."""
     day = local_date(F.unix_millis(F.col("received_at"))).alias("day")
@@ -312,6 +326,32 @@ def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
                              for c in ["order_wide_amount", "product_amount", "province_amount"]])
 
 
+def restate_statistics_day(spark: SparkSession, root: str, cutoff: str = "2026-03-06 00:00:00", day: str = "2026-03-05",
+                           path: str | None = None) -> DataFrame:
+    """Totals per stored day after ``day`` was computed again from all rows.
+
+    The tables under ``path`` (a new folder by default) are first filled from what had arrived before ``cutoff``.
+    """
+    path = path or job_folder(spark, "statistics")
+    for name, stats in Warehouse(spark, root, received_before=cutoff).statistics().items():
+        store_days(stats, f"{path}/{name}")
+    for name, stats in Warehouse(spark, root).statistics(day).items():
+        store_days(stats, f"{path}/{name}", day)
+    return stored_totals(spark, path)
+
+
+def stored_totals(spark: SparkSession, path: str) -> DataFrame:
+    """One row per day stored in any of the statistics tables under ``path``, with sums over its rows."""
+    sums = {"pv_ct": ("visitor_stats", "pv_ct"), "uv_ct": ("visitor_stats", "uv_ct"), "click_ct": ("product_stats", "click_ct"),
+            "product_amount": ("product_stats", "order_amount"), "province_amount": ("province_stats", "order_amount"),
+            "search_ct": ("search_keyword_stats", "ct")}
+    parts = [read_days(spark, f"{path}/{table}").select(F.col("dt").alias("day"), *[
+        F.col(column).alias(name) for name, (of, column) in sums.items() if of == table]) for table in sorted({t for t, _ in sums.values()})]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return rows.groupBy("day").agg(*[F.coalesce(F.sum(name), F.lit(0)).cast("decimal(28,2)" if "amount" in name else "long").alias(name)
+                                     for name in sums])
+
+
 # ---------------------------------------------------------------- reports
 
 def daily_gmv(spark: SparkSession, root: str, date=rp.DEFAULT_DATE) -> DataFrame:

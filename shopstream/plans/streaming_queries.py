@@ -6,15 +6,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shopstream.functions.jsontext import whole_number
-from shopstream.functions.timefmt import parse_local_ms
+from shopstream.functions.timefmt import parse_local, parse_local_ms
 from shopstream.operators import clickstream as cs
 from shopstream.operators.keywords import explode_keywords
 from shopstream.operators.lateness import drop_counts
-from shopstream.operators.orders import facts_of
+from shopstream.operators.orders import ORDER_WIDE_COLUMNS, facts_of
 from shopstream.plans.layers import Warehouse
 from shopstream.session import job_folder
 from shopstream.sources import tables as tb
 from shopstream.sources.archive import archive_raw_log, read_archive
+from shopstream.streaming.topics import read_json_topic, write_file_topic, write_json_topic
 
 SPLIT_COLUMNS = ["stream", "mid", "is_new", "ts", "page_id", "item", "item_type"]
 
@@ -35,6 +36,24 @@ def backfill_from_archive(spark: SparkSession, root: str, from_dt: str | None =
     return cs.split_app_log(cs.with_repaired_is_new(cs.valid_events(raw))).select(*SPLIT_COLUMNS)
 
 
+#: What SQL jobs on the order-wide topic read; ids are kept as text.
+ORDER_REVENUE_MESSAGE = ("province_id bigint, province_name string, province_area_code string, province_iso_code string, "
+                         "province_3166_2_code string, order_id string, split_total_amount decimal(18,2), create_time string")
+
+
+def read_order_topic(spark: SparkSession, root: str, delay: str = "0 seconds") -> DataFrame:
+    """Order revenue by province, read back as a typed stream from the order-wide topic's JSON messages.
+
+    ``rowtime`` is the order's local creation time. The order-wide rows are first written to a new
+    topic under the checkpoint folder; the stream reads it from its beginning and stores what it read.
+    """
+    topic, out = job_folder(spark, "order-wide-topic"), job_folder(spark, "order-revenue")
+    write_json_topic(Warehouse(spark, root).order_wide_rows.select(*ORDER_WIDE_COLUMNS), topic)
+    rows = read_json_topic(spark, topic, ORDER_REVENUE_MESSAGE, parse_local(F.col("create_time")), delay)
+    write_file_topic(rows, out, job_folder(spark, "order-revenue-state")).awaitTermination()
+    return spark.read.schema(rows.schema).parquet(out)
+
+
 # Watermark delays of the statistics streams, in ms: visitor 3 s, product 0, province 0, keyword 2 s.
 VISITOR_DELAY_MS = 3000
 PRODUCT_DELAY_MS = 0

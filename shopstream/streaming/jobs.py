@@ -9,7 +9,8 @@ checkpoint, and writes its own folder:
   the dimension state; rules and dimensions are re-read in every micro-batch, so
   rule changes apply while running.
 - ``order_wide`` / ``payment_wide``: watermarked stream-stream interval joins on
-  the order id, enriched with the dimension state current at write time.
+  the order id, enriched with the dimension state current at write time, written as
+  one JSON message per row.
 - ``product_stats``: measure streams, each watermarked on its own event time,
   aggregated per 10-second window and SKU in append mode, so each window is
   emitted once when it closes.
@@ -26,7 +27,7 @@ from shopstream.functions.jsontext import whole_number
 from shopstream.functions.timefmt import local_date, local_text, parse_local, parse_local_ms
 from shopstream.operators import cdc, clickstream as cs, dimensions as dm, orders as od, stats as st
 from shopstream.sources import fs
-from shopstream.streaming.topics import read_file_topic
+from shopstream.streaming.topics import as_json_value, field_names, read_file_topic, read_json_topic
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -52,6 +53,12 @@ def _batch_writer(path: str, partition_by: list[str] | None = None, fmt: str = "
     return write
 
 
+def _message_writer(path: str, message: str):
+    """The same for a topic of JSON messages with the fields of ``message``."""
+    write = _batch_writer(path, fmt="text")
+    return lambda batch, batch_id: write(as_json_value(batch.select(*field_names(message))), batch_id)
+
+
 # ---------------------------------------------------------------- raw feeds
 
 def split_log(raw: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
@@ -187,7 +194,7 @@ def order_wide(spark: SparkSession, facts: str, dims: str, out: str, checkpoint:
             & (details["detail_time"] >= orders["order_time"] - F.expr("INTERVAL 5 SECONDS"))
             & (details["detail_time"] <= orders["order_time"] + F.expr("INTERVAL 5 SECONDS")))
     pairs = orders.join(details, cond, "inner").drop("detail_order_id", "order_time", "detail_time")
-    writer = _batch_writer(out)
+    writer = _message_writer(out, od.ORDER_WIDE_MESSAGE)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         state = read_dims(spark, dims)
@@ -199,27 +206,23 @@ def order_wide(spark: SparkSession, facts: str, dims: str, out: str, checkpoint:
             .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
-def _order_wide_schema(spark: SparkSession, out: str):
-    return spark.read.parquet(out).schema
-
-
 def payment_wide(spark: SparkSession, facts: str, order_wide_out: str, out: str, checkpoint: str,
                  delay: str = "3 seconds", trigger: dict | None = None):
     """Stream-stream join of payments and order-wide rows placed within 30 minutes before the callback."""
     payments = (od.payment_facts(read_facts(spark, facts, od.FACT_PAYMENT))
                 .withColumn("callback_at", F.timestamp_millis("callback_ms"))
                 .filter(F.col("callback_at").isNotNull()).withWatermark("callback_at", delay))
-    ow = (read_file_topic(spark, order_wide_out, _order_wide_schema(spark, order_wide_out))
+    ow = (read_json_topic(spark, order_wide_out, od.ORDER_WIDE_MESSAGE)
           .withColumn("order_time", F.timestamp_millis("create_ms")).withWatermark("order_time", delay))
     cond = ((ow["order_id"] == payments["payment_order_id"])
             & (ow["order_time"] >= payments["callback_at"] - F.expr("INTERVAL 1800 SECONDS"))
             & (ow["order_time"] <= payments["callback_at"]))
     joined = payments.join(ow, cond, "inner")
-    rows = (joined.drop("user_id", "total_amount", "order_time", "callback_at", "batch_id")
+    rows = (joined.drop("user_id", "total_amount", "order_time", "callback_at")
             .withColumnRenamed("payment_user_id", "user_id")
             .withColumnRenamed("payment_total_amount", "total_amount")
             .withColumnRenamed("create_time", "order_create_time"))
-    return (rows.writeStream.foreachBatch(_batch_writer(out)).option("checkpointLocation", checkpoint)
+    return (rows.writeStream.foreachBatch(_message_writer(out, od.PAYMENT_WIDE_MESSAGE)).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
@@ -243,9 +246,8 @@ def product_stats(spark: SparkSession, log_out: str, facts: str, order_wide_out:
     log = read_file_topic(spark, log_out, log_schema, max_files_per_trigger=mf)
     pages = log.filter(F.col("stream") == "page")
     displays = log.filter(F.col("stream") == "display")
-    ow = read_file_topic(spark, order_wide_out, _order_wide_schema(spark, order_wide_out), max_files_per_trigger=mf)
-    pw = read_file_topic(spark, payment_wide_out, spark.read.parquet(payment_wide_out).schema,
-                         max_files_per_trigger=mf)
+    ow = read_json_topic(spark, order_wide_out, od.ORDER_WIDE_MESSAGE, max_files_per_trigger=mf)
+    pw = read_json_topic(spark, payment_wide_out, od.PAYMENT_WIDE_MESSAGE, max_files_per_trigger=mf)
 
     def fact(name):
         return read_facts(spark, facts, name, mf)
@@ -306,7 +308,7 @@ def _stats_writer(spark: SparkSession, out: str, select):
 def province_stats(spark: SparkSession, order_wide_out: str, out: str, checkpoint: str,
                    delay: str = "0 seconds", size: str = "10 seconds", trigger: dict | None = None):
     """Distinct orders and revenue per window and province from the order-wide topic."""
-    ow = (read_file_topic(spark, order_wide_out, _order_wide_schema(spark, order_wide_out))
+    ow = (read_json_topic(spark, order_wide_out, od.ORDER_WIDE_MESSAGE)
           .withColumn("event_time", F.timestamp_millis("create_ms")).withWatermark("event_time", delay))
     keys = [F.col("province_id"), F.col("province_name"), F.col("province_area_code").alias("area_code"),
             F.col("province_iso_code").alias("iso_code"), F.col("province_3166_2_code").alias("iso_3166_2")]
