@@ -1,20 +1,18 @@
-"""Queries around the raw-log archive and stream behaviour: backfills from the archive and
-the late-row audit of the statistics streams."""
+"""Queries around stored topics: backfills from the raw-log archive, the order topic read as a
+stream, and the reject topic."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shopstream.functions.jsontext import whole_number
-from shopstream.functions.timefmt import parse_local, parse_local_ms
-from shopstream.operators import clickstream as cs
-from shopstream.operators.keywords import explode_keywords
-from shopstream.operators.lateness import drop_counts
-from shopstream.operators.orders import ORDER_WIDE_COLUMNS, facts_of
-from shopstream.plans.layers import Warehouse
-from shopstream.session import job_folder
+from shopstream.functions.timefmt import parse_local
+from shopstream.operators import cdc, clickstream as cs
+from shopstream.operators.orders import ORDER_WIDE_COLUMNS
+from shopstream.plans.layers import Warehouse, rule_history
+from shopstream.session import job_folder, materialize
 from shopstream.sources import tables as tb
 from shopstream.sources.archive import archive_raw_log, read_archive
+from shopstream.streaming import rejects as rj
 from shopstream.streaming.topics import read_json_topic, write_file_topic, write_json_topic
 
 SPLIT_COLUMNS = ["stream", "mid", "is_new", "ts", "page_id", "item", "item_type"]
@@ -54,68 +52,13 @@ def read_order_topic(spark: SparkSession, root: str, delay: str = "0 seconds") -
     return spark.read.schema(rows.schema).parquet(out)
 
 
-# Watermark delays of the statistics streams, in ms: visitor 3 s, product 0, province 0, keyword 2 s.
-VISITOR_DELAY_MS = 3000
-PRODUCT_DELAY_MS = 0
-PROVINCE_DELAY_MS = 0
-KEYWORD_DELAY_MS = 2000
-WINDOW_MS = 10_000
-
-
-def _timed(df: DataFrame, arrival, tiebreak, ms) -> DataFrame:
-    return df.select(F.unix_millis(arrival).alias("_arrival_ms"), tiebreak.cast("string").alias("_tiebreak"),
-                     ms.alias("_ms"))
-
-
-def late_row_drops(spark: SparkSession, root: str) -> DataFrame:
-    """Rows each statistics stream would drop as late, per input, under the standard delays.
-
-    Arrival order is received_at (then line or seq); joined rows arrive with their
-    later side. One row per (job, input) with the input rows and the dropped rows.
-    """
-    w = Warehouse(spark, root)
-    pages = w.repaired_pages
-    visits = w.unique_visits
-    bounce = w.bounce_rows()
-    r = w.routed
-    ow = w.order_wide_rows
-    pw = w.payment_wide_rows
-    ow_arrival = F.greatest(F.col("order_received_at"), F.col("detail_received_at"))
-    line = F.col("line")
-    parts = [
-        drop_counts("visitor_stats", "page", _timed(pages, F.col("received_at"), line, F.col("ts")),
-                    VISITOR_DELAY_MS, WINDOW_MS),
-        drop_counts("visitor_stats", "unique_visit", _timed(visits, F.col("received_at"), line, F.col("ts")),
-                    VISITOR_DELAY_MS, WINDOW_MS),
-        drop_counts("visitor_stats", "bounce", _timed(bounce, F.col("received_at"), line, F.col("ts")),
-                    VISITOR_DELAY_MS, WINDOW_MS),
-        drop_counts("product_stats", "click",
-                    _timed(pages.filter(F.col("page_id") == "good_detail"), F.col("received_at"), line,
-                           F.col("ts")), PRODUCT_DELAY_MS, WINDOW_MS),
-        drop_counts("product_stats", "display",
-                    _timed(pages.filter(F.exists("displays", lambda d: d["item_type"] == "sku_id")),
-                           F.col("received_at"), line, F.col("ts")), PRODUCT_DELAY_MS, WINDOW_MS),
-        drop_counts("product_stats", "order_wide", _timed(ow, ow_arrival, F.col("detail_seq"), F.col("create_ms")),
-                    PRODUCT_DELAY_MS, WINDOW_MS),
-        drop_counts("product_stats", "payment_wide",
-                    _timed(pw, F.col("payment_received_at"), F.col("payment_seq"),
-                           parse_local_ms(F.col("payment_create_time"))), PRODUCT_DELAY_MS, WINDOW_MS),
-        drop_counts("province_stats", "order_wide", _timed(ow, ow_arrival, F.col("detail_seq"), F.col("create_ms")),
-                    PROVINCE_DELAY_MS, WINDOW_MS),
-        drop_counts("keyword_stats", "search",
-                    _timed(explode_keywords(
-                        pages.filter((F.col("page_id") == "good_list") & F.col("item").isNotNull())
-                        .withColumnRenamed("item", "phrase"), keep=("mid", "ts", "received_at", "line")),
-                           F.col("received_at"), line, F.col("ts") - F.pmod(F.col("ts"), F.lit(1000))),
-                    KEYWORD_DELAY_MS, WINDOW_MS),
-    ]
-    for name in ["dwd_favor_info", "dwd_cart_info", "dwd_order_refund_info", "dwd_comment_info"]:
-        f = facts_of(r, name).filter(whole_number(F.col("data")["sku_id"]).isNotNull())
-        parts.append(drop_counts("product_stats", name,
-                                 _timed(f, F.col("received_at"), F.col("seq"),
-                                        parse_local_ms(F.col("data")["create_time"])),
-                                 PRODUCT_DELAY_MS, WINDOW_MS))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def reject_topic(spark: SparkSession, root: str) -> DataFrame:
+    """Every log line, change record and fact that a stage refuses, read back from the topic that all stages write to."""
+    topic = job_folder(spark, "rejects")
+    rj.write_rejects(topic, rj.PARSE_LOG, cs.log_rejects(tb.app_log(spark, root)), 0)
+    parsed = materialize(cdc.parse_changes(tb.change_feed(spark, root)))
+    rj.write_rejects(topic, rj.CLEAN_CHANGES, parsed.filter(F.col("reason").isNotNull()), 0)
+    routed = cdc.route_db_changes(parsed.filter(F.col("reason").isNull()), rule_history(spark, root))
+    rj.write_rejects(topic, rj.TYPE_FACTS, rj.without_time(routed, parsed), 0)
+    named = F.when(F.col("reason") == "empty_data", F.lit("no_data")).otherwise(F.col("reason"))
+    return rj.read_rejects(spark, topic).withColumn("reason", named)

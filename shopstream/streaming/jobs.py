@@ -3,8 +3,8 @@
 Each stage reads the topic folders of the previous layer as streams, keeps a
 checkpoint, and writes its own folder:
 
-- ``split_log``: raw log -> parsed start, page and display rows plus rejects (one
-  table partitioned by ``stream``).
+- ``split_log``: raw log -> parsed start, page and display rows (one table partitioned
+  by ``stream``); what it and the next stage refuse goes to one reject topic.
 - ``route_changes``: change feed -> routed facts (partitioned by sink table) and
   the dimension state; rules and dimensions are re-read in every micro-batch, so
   rule changes apply while running.
@@ -25,80 +25,64 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shopstream.functions.jsontext import whole_number
 from shopstream.functions.timefmt import local_date, local_text, parse_local, parse_local_ms
-from shopstream.operators import cdc, clickstream as cs, dimensions as dm, orders as od, stats as st
+from shopstream.operators import cdc, clickstream as cs, dimensions as dm, keywords as kw, orders as od, stats as st
+from shopstream.session import materialize
 from shopstream.sources import fs
+from shopstream.sources.sinks import ensure_dim_tables
+from shopstream.streaming import rejects as rj
+from shopstream.streaming.batches import batch_writer
 from shopstream.streaming.topics import as_json_value, field_names, read_file_topic, read_json_topic
 
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _batch_writer(path: str, partition_by: list[str] | None = None, fmt: str = "parquet"):
-    """foreachBatch function writing each micro-batch to ``path/batch_id=<id>`` exactly once.
-
-    Readers of the folder take files with new names for new messages. So a batch is written
-    beside the topic and moved into it when complete, and one that is retried after it was
-    moved stays as it is. A stage that starts over without its checkpoint needs a new ``path``.
-    """
-    root = path.rstrip("/")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark, name = batch.sparkSession, f"batch_id={batch_id}"
-        if fs.exists(spark, f"{root}/{name}"):
-            return
-        w = batch.write.mode("overwrite").format(fmt)
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.save(f"{root}/_staged/{name}")
-        fs.move(spark, f"{root}/_staged/{name}", f"{root}/{name}")
-    return write
-
-
 def _message_writer(path: str, message: str):
-    """The same for a topic of JSON messages with the fields of ``message``."""
-    write = _batch_writer(path, fmt="text")
+    """foreachBatch function appending one JSON message with the fields of ``message`` per row."""
+    write = batch_writer(path, fmt="text")
     return lambda batch, batch_id: write(as_json_value(batch.select(*field_names(message))), batch_id)
 
 
 # ---------------------------------------------------------------- raw feeds
 
-def split_log(raw: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
-    """Parsed log rows tagged ``stream`` = start, page, display or reject (is_new as sent)."""
-    parsed = cs.parse_events(raw)
-    valid = parsed.filter(F.col("reason").isNull())
-    is_start = F.coalesce(F.size("start"), F.lit(0)) > 0
-    starts = valid.filter(is_start).select(F.lit("start").alias("stream"), "*")
-    pages = cs.page_events(valid).select(F.lit("page").alias("stream"), "*")
-    displays = cs.display_rows(cs.page_events(valid)).select(
-        F.lit("display").alias("stream"), "page_id", "ts", "item", "item_type", "display_type",
-        "pos_order", "pos_id")
-    rejects = parsed.filter(F.col("reason").isNotNull()).select(
-        F.lit("reject").alias("stream"), "received_at", "line", "reason")
-    rows = (starts.unionByName(pages, allowMissingColumns=True)
-            .unionByName(displays, allowMissingColumns=True)
-            .unionByName(rejects, allowMissingColumns=True))
-    return (rows.writeStream.foreachBatch(_batch_writer(out, ["stream"]))
-            .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
+def split_log(raw: DataFrame, out: str, rejects: str, checkpoint: str, trigger: dict | None = None):
+    """Parsed log rows tagged ``stream`` = start, page or display (is_new as sent); refused lines go to ``rejects``."""
+    write = batch_writer(out, ["stream"])
 
+    def process(batch: DataFrame, batch_id: int) -> None:
+        parsed = materialize(cs.parse_events(batch))         # each line is parsed once for all outputs
+        valid = parsed.filter(F.col("reason").isNull())
+        is_start = F.coalesce(F.size("start"), F.lit(0)) > 0
+        starts = valid.filter(is_start).select(F.lit("start").alias("stream"), "*")
+        pages = cs.page_events(valid)
+        displays = cs.display_rows(pages).select(F.lit("display").alias("stream"), "page_id", "ts", "item", "item_type",
+                                                 "display_type", "pos_order", "pos_id")
+        rj.write_rejects(rejects, rj.PARSE_LOG, parsed.filter(F.col("reason").isNotNull()), batch_id)
+        write(starts.unionByName(pages.select(F.lit("page").alias("stream"), "*"), allowMissingColumns=True)
+              .unionByName(displays, allowMissingColumns=True), batch_id)
+
+    return (raw.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
 
-def route_changes(changes: DataFrame, rules_root: str, facts: str, dims: str, rejects: str,
+
+def route_changes(changes: DataFrame, rules_root: str, facts: str, dims: str, dim_tables: str, rejects: str,
                   checkpoint: str, trigger: dict | None = None):
-    """Route each micro-batch by the rules read at that batch; upsert dimensions; keep rejects.
+    """Route each micro-batch by the rules read at that batch; upsert dimensions; keep what is refused.
 
     ``rules_root`` holds ``table_process.parquet`` and ``rule_changes.parquet`` (or
-    folders), re-read per batch so rule changes apply without a restart.
+    folders), re-read per batch so rule changes apply without a restart. A dimension
+    named by a new insert rule gets an empty table under ``dim_tables`` before its first row.
     """
     spark = changes.sparkSession
-    write_facts = _batch_writer(facts, ["sink_table"])
-    write_rejects = _batch_writer(rejects)
+    write_facts = batch_writer(facts, ["sink_table"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        history = cdc.rule_history(spark.read.parquet(f"{rules_root.rstrip('/')}/table_process.parquet"),
-                                   spark.read.parquet(f"{rules_root.rstrip('/')}/rule_changes.parquet"))
-        parsed = cdc.parse_changes(batch)
-        clean = parsed.filter(F.col("reason").isNull()).drop("reason")
-        routed = cdc.route_db_changes(clean, history)
+        rules = [spark.read.parquet(f"{rules_root.rstrip('/')}/{name}.parquet") for name in ("table_process", "rule_changes")]
+        ensure_dim_tables(spark, dm.dim_table_schemas(*rules), dim_tables)
+        parsed = materialize(cdc.parse_changes(batch))
+        routed = materialize(cdc.route_db_changes(parsed.filter(F.col("reason").isNull()).drop("reason"), cdc.rule_history(*rules)))
         write_facts(routed.filter(F.col("sink_type") == cdc.SINK_FACT), batch_id)
-        write_rejects(parsed.filter(F.col("reason").isNotNull()).select("seq", "received_at", "reason"), batch_id)
+        rj.write_rejects(rejects, rj.CLEAN_CHANGES, parsed.filter(F.col("reason").isNotNull()), batch_id)
+        rj.write_rejects(rejects, rj.TYPE_FACTS, rj.without_time(routed, parsed), batch_id)
         upsert_dim_state(spark, dims, dm.dimension_changes(routed), batch_id)
 
     return (changes.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -269,7 +253,7 @@ def product_stats(spark: SparkSession, log_out: str, facts: str, order_wide_out:
         *[F.sum(c).cast("decimal(28,2)").alias(c) for c in st.PRODUCT_AMOUNTS],
         ids(st.KIND_ORDER).cast("bigint").alias("order_ct"), ids(st.KIND_PAID).cast("bigint").alias("paid_order_ct"),
         ids(st.KIND_REFUND).cast("bigint").alias("refund_order_ct")))
-    writer = _batch_writer(out, ["dt"])
+    writer = batch_writer(out, ["dt"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         state = read_dims(spark, dims)
@@ -295,7 +279,7 @@ def read_stats(spark: SparkSession, out: str) -> DataFrame:
 
 def _stats_writer(spark: SparkSession, out: str, select):
     """foreachBatch writer formatting window texts, stamping a write time and partitioning by local day."""
-    writer = _batch_writer(out, ["dt"])
+    writer = batch_writer(out, ["dt"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         start_ms = F.unix_millis(F.col("w.start"))
@@ -334,6 +318,19 @@ def search_keyword_stats(spark: SparkSession, log_out: str, out: str, checkpoint
             .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
+def product_keyword_stats(spark: SparkSession, product_stats_out: str, out: str, checkpoint: str, trigger: dict | None = None):
+    """Words of product names with their clicks, carts and orders, from the closed windows of the product statistics."""
+    closed = read_file_topic(spark, product_stats_out, spark.read.parquet(product_stats_out).schema)
+    writer = batch_writer(out, ["dt"])
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        words = kw.product_keyword_stats(batch)
+        writer(words.select("*", F.current_timestamp().alias("ts"), F.to_date(F.substring("stt", 1, 10)).alias("dt")), batch_id)
+
+    return (closed.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
 def daily_unique_visits(spark: SparkSession, repaired_out: str, out: str, checkpoint: str,
                         delay: str = "3 seconds", trigger: dict | None = None):
     """The earliest entry page per device and local day, emitted once the day closes.
@@ -348,7 +345,7 @@ def daily_unique_visits(spark: SparkSession, repaired_out: str, out: str, checkp
     day = F.window("event_time", "1 day", "1 day", "16 hours").alias("w")
     first = entries.groupBy(day, "mid").agg(
         F.min(F.struct("ts", "received_at", "line", "page_id", "is_new", "vc", "ch", "ar")).alias("f"))
-    writer = _batch_writer(out)
+    writer = batch_writer(out)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         writer(batch.select("mid", local_date(F.unix_millis(F.col("w.start"))).alias("visit_date"),
@@ -365,7 +362,7 @@ def bounces(spark: SparkSession, repaired_out: str, out: str, checkpoint: str, w
     from shopstream.streaming.state import stream_bounces
     log = read_file_topic(spark, repaired_out, spark.read.parquet(repaired_out).schema)
     rows = stream_bounces(log.filter(F.col("stream") == "page"), within_ms, delay)
-    return (rows.writeStream.outputMode("append").foreachBatch(_batch_writer(out))
+    return (rows.writeStream.outputMode("append").foreachBatch(batch_writer(out))
             .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
@@ -375,7 +372,7 @@ def repair_is_new(spark: SparkSession, log_out: str, out: str, checkpoint: str,
     from shopstream.streaming.state import stream_repair_is_new
     log = read_file_topic(spark, log_out, spark.read.parquet(log_out).schema)
     rows = stream_repair_is_new(log.filter(F.col("stream").isin("start", "page")), delay)
-    return (rows.writeStream.outputMode("append").foreachBatch(_batch_writer(out, ["stream"]))
+    return (rows.writeStream.outputMode("append").foreachBatch(batch_writer(out, ["stream"]))
             .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
 
 

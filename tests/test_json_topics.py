@@ -6,6 +6,7 @@ from shopstream.functions.timefmt import parse_local
 from shopstream.plans import queries as Q, streaming_queries as SQ
 from shopstream.plans.layers import Warehouse
 from shopstream.streaming import jobs
+from shopstream.streaming.batches import batch_writer
 from shopstream.streaming.topics import read_json_topic, write_file_topic, write_json_topic
 from shopstream.streaming.warehouse import run_until_drained
 from tests.conftest import rows
@@ -48,7 +49,7 @@ def test_order_stages_exchange_json_messages(spark, data_dir, tmp_path):
     """Orders and payments joined by the streams over JSON topics equal the batch joins."""
     w = Warehouse(spark, f"{data_dir}/sf0.001")
     path = {n: str(tmp_path / n) for n in ["facts", "dims", "order_wide", "payment_wide", "a", "b"]}
-    jobs._batch_writer(path["facts"], ["sink_table"])(w.routed.filter("sink_type = 'kafka'"), 0)
+    batch_writer(path["facts"], ["sink_table"])(w.routed.filter("sink_type = 'kafka'"), 0)
     jobs.upsert_dim_state(spark, path["dims"], w.dims, 0)
     run_until_drained(lambda: jobs.order_wide(spark, path["facts"], path["dims"], path["order_wide"], path["a"], "3 days"))
     run_until_drained(lambda: jobs.payment_wide(spark, path["facts"], path["order_wide"], path["payment_wide"], path["b"], "3 days"))

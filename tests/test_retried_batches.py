@@ -16,7 +16,7 @@ def test_next_stage_reads_a_retried_batch_once(spark, tmp_path):
     spark.createDataFrame([(None, LINE % i) for i in range(5)], RAW_LOG_SCHEMA).write.parquet(raw)
 
     def split():
-        jobs.split_log(spark.readStream.schema(RAW_LOG_SCHEMA).parquet(raw), out, ck).awaitTermination()
+        jobs.split_log(spark.readStream.schema(RAW_LOG_SCHEMA).parquet(raw), out, str(tmp_path / "rejects"), ck).awaitTermination()
 
     def rows_read():
         topic = read_file_topic(spark, out, spark.read.parquet(out).schema).select("mid")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shopstream.operators import clickstream as cs
 from shopstream.sources.archive import archive_raw_log, archive_raw_log_stream, read_archive
 from shopstream.streaming import jobs
+from shopstream.streaming.rejects import read_rejects
 from tests.conftest import rows
 
 T0 = dt.datetime(2026, 3, 2, 15, 59, 59)  # 23:59:59 local: the next line lands on the next local day
@@ -46,9 +47,10 @@ def test_split_stream_equals_batch(spark, tmp_path):
     raw.coalesce(1).write.parquet(str(tmp_path / "landing"))
     stream = spark.readStream.schema("received_at timestamp, line string").parquet(str(tmp_path / "landing"))
     out = str(tmp_path / "log")
-    jobs.split_log(stream, out, str(tmp_path / "ck")).awaitTermination()
+    jobs.split_log(stream, out, str(tmp_path / "rejects"), str(tmp_path / "ck")).awaitTermination()
     got = spark.read.parquet(out)
-    assert dict(rows(got.groupBy("stream").count())) == {"start": 1, "page": 1, "display": 1, "reject": 3}
+    assert dict(rows(got.groupBy("stream").count())) == {"start": 1, "page": 1, "display": 1}
+    assert read_rejects(spark, str(tmp_path / "rejects")).count() == 3
     batch = cs.page_log(cs.valid_events(raw))
     assert rows(got.filter(F.col("stream") == "page"), "mid", "ts", "page_id") == rows(batch, "mid", "ts", "page_id")
 
