@@ -115,7 +115,8 @@ def _place(points: np.ndarray, cuts, number: int = 1) -> np.ndarray:
 
 def _tiled(rows: DataFrame) -> DataFrame:
     """``rows`` (id, label, v) with tile and part: at most about TILE_ROWS rows have both in common."""
-    sizes = {r["size"]: r["count"] for r in rows.groupBy(F.size("v").alias("size")).count().collect()}
+    sizes = {r["size"]: r["rows"] // r["labels"] for r in rows.groupBy(F.size("v").alias("size")).agg(
+        F.count("*").alias("rows"), F.count_distinct("label").alias("labels")).collect()}      # rows of a usual label
     usual = max(sizes, key=sizes.get, default=0)
     sample = (rows.filter(F.size("v") == usual).orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("v").collect())
     cuts = _cuts(np.array([r.v for r in sample], float), sizes[usual] // TILE_ROWS) if sample else None

@@ -82,12 +82,11 @@ def _seed(lang: str) -> np.uint64:
     return np.uint64(int.from_bytes(lang.encode()[-8:], "little") * 2 + 1 & 2**64 - 1)
 
 
-def _runs(text: bytes, lang: str, bitmaps: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _runs(words: np.ndarray, joined: np.ndarray, lang: str, bitmaps: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For runs of 1, 2, ... words: their hashes and first words, without those that ``bitmaps`` rule out.
 
     The last are one word longer than any that the bitmaps know; all their parts may be frequent.
     """
-    _, _, words, joined = _words(text)
     seed, hashes, fits = _seed(lang), words, np.ones(len(words), bool)
     for n in range(1, len(bitmaps) + 2):
         keys = mix(hashes ^ seed)
@@ -117,7 +116,7 @@ def _frequent(texts: DataFrame, bitmaps: list[np.ndarray], min_count: int) -> np
             held.clear()
 
         for lang, text in _slices(batches):
-            held += [keys for n, (keys, _) in enumerate(_runs(text, lang, sent.value)) if n == level]
+            held += [keys for n, (keys, _) in enumerate(_runs(*_words(text)[2:], lang, sent.value)) if n == level]
             if sum(map(len, held)) > HELD_HASHES:
                 yield from counted()
         if held:
@@ -164,25 +163,36 @@ def phrase_counts(texts: DataFrame, max_words: int, min_count: int) -> tuple[Dat
     sent = texts.sparkSession.sparkContext.broadcast(bitmaps)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
-        found: dict[str, dict[bytes, int]] = defaultdict(lambda: defaultdict(int))
+        names: dict[str, dict[int, bytes]] = defaultdict(dict)           # phrases by hash; each is cut out of the text once
+        known: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(0, np.uint64))
+        seen: dict[str, list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
 
         def automata() -> Iterator[pd.DataFrame]:
-            for lang, phrases in found.items():
-                for number, some in by_range(sorted(phrases.items()), borders):
+            for lang, parts in seen.items():
+                keys, at = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+                times = np.bincount(at, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
+                phrases = sorted(zip(map(names[lang].__getitem__, keys.tolist()), times.tolist()))
+                for number, some in by_range(phrases, borders):
                     yield _row(lang, number, Counts.built(some))
-            found.clear()
+            for held in (names, known, seen):
+                held.clear()
 
         for lang, text in _slices(batches):
-            start, end, _, _ = _words(text)
-            found[lang][b""] += len(start)
-            for n, (keys, at) in zip(range(1, max_words + 1), _runs(text, lang, sent.value)):
-                _, one, times = np.unique(keys, return_index=True, return_counts=True)
-                for i, many in zip(at[one].tolist(), times.tolist()):
-                    phrase = text[start[i]: end[i]] if n == 1 else b" ".join([text[a:b] for a, b in zip(start[i: i + n], end[i: i + n])])
-                    found[lang][phrase] += many
-            if sum(map(len, found.values())) > HELD_PHRASES:
+            start, end, words, joined = _words(text)
+            names[lang][0] = b""
+            seen[lang].append((np.zeros(1, np.uint64), np.array([len(start)])))
+            for n, (keys, at) in zip(range(1, max_words + 1), _runs(words, joined, lang, sent.value)):
+                keys, one, times = np.unique(keys, return_index=True, return_counts=True)
+                seen[lang].append((keys, times))
+                new = ~np.isin(keys, known[lang])
+                for key, i in zip(keys[new].tolist(), at[one[new]].tolist()):
+                    names[lang][key] = text[start[i]: end[i]] if n == 1 else b" ".join(
+                        [text[a:b] for a, b in zip(start[i: i + n], end[i: i + n])])
+                known[lang] = np.concatenate((known[lang], keys[new]))
+            if sum(map(len, names.values())) > HELD_PHRASES or sum(len(k) for parts in seen.values() for k, _ in parts) > 8 * HELD_PHRASES:
                 yield from automata()
-        yield from automata()
+        if seen:
+            yield from automata()
 
     def count_arrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in count(batches):
