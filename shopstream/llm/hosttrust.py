@@ -43,6 +43,10 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str
     return F.greatest(none, none, *fitting)
 
 
+#: Names under which many owners register domains in a country, as in co.uk.
+SHARED_NAMES = ("ac", "co", "com", "edu", "gob", "gov", "ltd", "me", "mil", "ne", "net", "nom", "or", "org", "plc", "sch")
+
+
 def spread_trust(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """(host, trust, distrust) from seeds (host, trust, distrust) over edges (source, target, weight).
 
@@ -92,10 +96,14 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], id_col:
              .filter("source <> '' and target <> '' and source <> target").groupBy("source", "target")
              .agg(F.count("*").cast("double").alias("weight")))
     hosts = seeds.select("host").unionByName(links.select(F.col("target").alias("host"))).distinct()
-    # From a host up to the last domain of two names: blog.shop.example.com, shop.example.com, example.com.
+    # From a host up to the domain that its owner registered: blog.shop.example.com, shop.example.com, example.com.
     names = F.split("host", r"\.")
-    above = hosts.filter(F.size(names) > 2).select(F.explode(F.transform(
-        F.sequence(F.lit(1), F.size(names) - 2),
+    last = F.element_at(names, -1)
+    shared = (F.length(last) == 2) & F.try_element_at(names, F.lit(-2)).isin(*SHARED_NAMES)
+    own_names = F.when(F.coalesce(shared, F.lit(False)), 3).otherwise(2)
+    named = ~last.rlike("^[0-9]+(:[0-9]*)?$")                # no IP address
+    above = hosts.filter(named & (F.size(names) > own_names)).select(F.explode(F.transform(
+        F.sequence(F.lit(1), F.size(names) - own_names),
         lambda i: F.struct(F.array_join(F.slice(names, i, F.size(names)), ".").alias("source"),
                            F.array_join(F.slice(names, i + 1, F.size(names)), ".").alias("target")))).alias("e")).select("e.*").distinct()
     ties = above.unionByName(above.select(F.col("target").alias("source"), F.col("source").alias("target"))).withColumn("weight", F.lit(1.0))

@@ -53,3 +53,11 @@ def test_ranks_equal_plain_iteration(spark):
                 new[t] = new.get(t, 0) + hosttrust.DAMPING * rank.get(s, 0) * w / sum(x[2] for x in links if x[0] == s)
             rank = new
         assert {h: v[place] for h, v in got.items()} == pytest.approx({h: rank.get(h, 0) for h in got})
+
+
+def test_owners_of_neighbouring_domains_are_not_tied(spark):
+    hosts = ["bad.co.uk", "www.bad.co.uk", "honest.co.uk", "10.0.0.1", "10.9.0.1", "10.7.0.1:80", "shop.evil.de", "evil.de", "co.uk", "uk"]
+    pages = spark.createDataFrame([(i, f"http://{h}/", None) for i, h in enumerate(hosts)], "page_id long, url string, html string")
+    rules = [("bad.co.uk", "/", "block"), ("10.0.0.1", "/", "block"), ("shop.evil.de", "/", "block")]
+    got = {r.host for r in hosttrust.judge_urls(pages, rules).collect() if r.verdict == "block"}
+    assert got == {"bad.co.uk", "www.bad.co.uk", "10.0.0.1", "shop.evil.de", "evil.de"}
