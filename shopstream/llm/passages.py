@@ -1,5 +1,10 @@
 """Passages that several documents share, wherever they stand in the text.
 
+Whole paragraphs come first: equal ones are merged, near-equal ones are found by banded
+MinHash samples and confirmed by exact Jaccard similarity (see ``paragraphs``). What
+remains are passages within paragraphs or across them, among the text that is no copy of an
+earlier paragraph.
+
 Two runs of 50 words are near-equal when the sets of their five-word shingles have a
 Jaccard similarity of at least 0.8. A word changed, inserted or left out in the middle still
 allows that, more does not, so near-equal runs have at least 24 equal words in a row. Of each
@@ -25,6 +30,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window, functions as F
 
 from shopstream.llm.components import components
+from shopstream.llm.paragraphs import shared_paragraphs
 from shopstream.llm.storage import stored
 from shopstream.llm.wordhash import batches_of_words, shingles
 
@@ -53,9 +59,12 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for i, words in zip(part.column(0).to_pylist(), texts):
                 at = sample_places(words, RUN, SAMPLE)
                 if len(at):
-                    keys.append(shingles(words, SAMPLE)[at])
-                    places.append(at)
-                    ids.append(np.full(len(at), i))
+                    own = shingles(words, SAMPLE)[at]
+                    # One word or phrase repeated many times gives one key at many places: its ends are enough.
+                    ends = np.r_[True, own[1:] != own[:-1]] | np.r_[own[1:] != own[:-1], True]
+                    keys.append(own[ends])
+                    places.append(at[ends])
+                    ids.append(np.full(ends.sum(), i))
             if ids:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids), pa.int64()), pa.array(np.concatenate(keys).view(np.int64)),
                                                   pa.array(np.concatenate(places), pa.int64())], ["id", "key", "place"])
@@ -165,7 +174,7 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """(``id_col``, start, end, kept, first_id) for each passage that also stands in another document.
 
     start and end count words, end exclusive. Passages of 50 words and more are found, with
-    single words changed, inserted or left out, or not. kept is true in the document where the passage stands first (the least
+    single words changed, inserted or left out, or not; a near-equal paragraph counts as a whole. kept is true in the document where the passage stands first (the least
     id) and should stay; elsewhere it can be removed, and first_id names the document that keeps it.
     Overlapping passages of one kind are joined, so a passage can go back to several first
     documents; the least is named. Documents that share nothing are not in the result, nor
@@ -174,8 +183,19 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).filter("id is not null")
     samples = stored(texts.mapInArrow(_keys, "id long, key long, place long"), "samples")
-    groups = (samples.groupBy("key").agg(F.max("id").alias("last"), F.min(F.struct("id", "place")).alias("pivot"))
-              .filter("last > pivot.id").select("key", "pivot"))
+    paragraphs = stored(shared_paragraphs(texts), "shared_paragraphs")
+    copied = (paragraphs.filter("id <> first.id or start <> first.start").groupBy("id")
+              .agg(F.collect_set(F.struct("start", "end")).alias("copied")))
+
+    def shared(places: DataFrame) -> DataFrame:
+        """(key, pivot) of the samples that several documents have."""
+        return (places.groupBy("key").agg(F.max("id").alias("last"), F.min(F.struct("id", "place")).alias("pivot"))
+                .filter("last > pivot.id").select("key", "pivot"))
+
+    within = F.exists("copied", lambda p: (p["start"] <= F.col("place")) & (F.col("place") + SAMPLE <= p["end"]))
+    samples = stored(samples.join(shared(samples).select("key"), "key", "left_semi").join(copied, "id", "left")
+                     .filter(~F.coalesce(within, F.lit(False))).select("id", "key", "place"), "samples")
+    groups = shared(samples)
     pairs = stored(samples.join(groups, "key").select("key", F.struct("id", "place").alias("a"), F.col("pivot").alias("b"))
                    .filter("a <> b").distinct(), "pairs")
 
@@ -207,7 +227,9 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spans = (spans.join(firsts, "node")
              .select(F.col("node.id").alias("id"), (F.col("node.place") - BEFORE + F.col("run.start")).alias("start"),
                      (F.col("node.place") - BEFORE + F.col("run.end")).alias("end"),
-                     (F.col("node.id") == F.col("component.id")).alias("kept"), F.col("component.id").alias("first_id")).distinct())
+                     (F.col("node.id") == F.col("component.id")).alias("kept"), F.col("component.id").alias("first_id"))
+             .unionByName(paragraphs.select("id", "start", "end", (F.col("id") == F.col("first.id")).alias("kept"), F.col("first.id").alias("first_id")))
+             .distinct())
     by_place = Window.partitionBy("id", "kept").orderBy("start", "end")
     reached = F.max("end").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
     joined = (spans.withColumn("new", F.coalesce((F.col("start") > reached).cast("int"), F.lit(1)))

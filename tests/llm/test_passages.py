@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from shopstream.llm import passages
+from shopstream.llm import paragraphs, passages
 from shopstream.llm.wordhash import shingles
 
 
@@ -91,3 +91,23 @@ def test_every_run_of_equal_words_has_a_sample():
     words = np.random.default_rng(3).integers(0, 2**63, 700, dtype=np.uint64)
     places = passages.sample_places(words, passages.RUN, passages.SAMPLE)
     assert all(((places >= k) & (places + passages.SAMPLE <= k + passages.RUN)).any() for k in range(700 - passages.RUN + 1))
+
+
+def test_near_equal_paragraphs(spark):
+    rng = random.Random(12)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    rows, want, similar = [], set(), lambda a, b: len(a & b) / len(a | b) >= 0.8
+    sets = lambda x: {tuple(x[k:k + 5]) for k in range(len(x) - 4)}
+    for case in range(80):
+        at, paragraph = 10 * case, words(rng.randrange(50, 150))
+        changed = list(paragraph)
+        for _ in range(rng.randrange(4)):
+            place = rng.randrange(len(changed))
+            changed[place:place + 1] = [[], words(1), words(2)][rng.randrange(3)]
+        lines = [[words(20), paragraph, words(60)], [words(70), words(5), changed]]
+        rows += [(at + k, "\n".join(" ".join(x) for x in part)) for k, part in enumerate(lines)]
+        if similar(sets(paragraph), sets(changed)):
+            want |= {(at, 20, 20 + len(paragraph)), (at + 1, 75, 75 + len(changed))}
+    texts = spark.createDataFrame([*rows, (9000, None), (9001, "")], "id long, text string")
+    got = {(r.id, r.start, r.end) for r in paragraphs.shared_paragraphs(texts).collect()}
+    assert len(want) > 80 and got <= want and len(want - got) <= 2
