@@ -41,6 +41,7 @@ LEAST_SIMILARITY = 0.8
 BEFORE = WORDS - SHINGLE                   # words of context before a sample, and WORDS + SHINGLE from its start on
 CONTEXT = BEFORE + WORDS + SHINGLE
 CELL_PLACES = 1024                         # places on either side of a cell
+PAIRS_AT_ONCE = 4096                       # about as many pairs of a cell are compared in one step
 RUNS = "start int, end int, start_b int, end_b int"
 
 
@@ -60,9 +61,11 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 at = sample_places(words, RUN, SAMPLE)
                 if len(at):
                     own = shingles(words, SAMPLE)[at]
-                    # One word or phrase repeated many times gives one key at many places: its ends are enough.
-                    ends = np.r_[True, own[1:] != own[:-1]] | np.r_[own[1:] != own[:-1], True]
-                    keys.append(own[ends])
+                    # One word or phrase repeated many times gives one key at many places. Its ends are enough, each
+                    # with a key of its own: the first ends of two such runs are alike, and so are the last ends.
+                    again = np.r_[False, own[1:] == own[:-1]]
+                    ends = ~again | np.r_[~again[1:], True]
+                    keys.append(np.where(again, ~own, own)[ends])
                     places.append(at[ends])
                     ids.append(np.full(ends.sum(), i))
             if ids:
@@ -150,23 +153,36 @@ def _cell_links(cell: pd.DataFrame) -> pd.DataFrame:
     cell = cell.sort_values(["id", "place"])
     words, ids, places = np.stack(cell["around"].to_list()), cell["id"].to_numpy(), cell["place"].to_numpy()
     apart, others = np.flatnonzero(cell["apart"]), np.flatnonzero(~cell["apart"])
-    part, links = np.arange(len(cell)), []
+    part, links, waiting = np.arange(len(cell)), [], []
+
+    def compare() -> None:
+        """Lay all waiting rows beside their candidates at once."""
+        rows, near = np.repeat([i for i, _ in waiting], [len(n) for _, n in waiting]), np.concatenate([n for _, n in waiting])
+        waiting.clear()
+        runs = common_run(words[rows], words[near])
+        found = runs[:, 0] >= 0
+        rows, near, runs = rows[found], near[found], runs[found]
+        for i in np.unique(rows):
+            own = slice(*np.searchsorted(rows, [i, i + 1]))
+            others, common = near[own], runs[own]
+            take = {int((common[:, 1] - common[:, 0]).argmax())}
+            parts, first = np.unique(part[others], return_index=True)
+            take.update(first[parts != part[i]].tolist())
+            links.extend((ids[i], places[i], ids[others[k]], places[others[k]], *common[k]) for k in take)
+            part[np.isin(part, parts)] = part[i]
+
     for i in apart:
         near = others[ids[others] != ids[i]]
         same = words[near] == words[i]
         # Near-equal runs share RUN words around the sample.
         in_row = same[:, BEFORE + SAMPLE:].argmin(axis=1) + same[:, BEFORE - 1::-1].argmin(axis=1) + SAMPLE
         near = near[(in_row >= RUN) | same[:, BEFORE + SAMPLE:].all(axis=1) | same[:, :BEFORE].all(axis=1)]
-        if not len(near):
-            continue
-        runs = common_run(np.broadcast_to(words[i], (len(near), CONTEXT)), words[near])
-        near, runs = near[runs[:, 0] >= 0], runs[runs[:, 0] >= 0]
-        if not len(near):
-            continue
-        take = {int((runs[:, 1] - runs[:, 0]).argmax())}
-        take.update(np.unique(part[near], return_index=True)[1][np.unique(part[near]) != part[i]].tolist())
-        links += [(ids[i], places[i], ids[near[k]], places[near[k]], *runs[k]) for k in take]
-        part[np.isin(part, part[near])] = part[i]
+        if len(near):
+            waiting.append((i, near))
+        if sum(len(n) for _, n in waiting[-64:]) >= PAIRS_AT_ONCE or len(waiting) >= 64:
+            compare()
+    if waiting:
+        compare()
     return pd.DataFrame(links, columns=["id", "place", "id_b", "place_b", "start", "end", "start_b", "end_b"])
 
 
