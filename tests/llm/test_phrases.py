@@ -55,6 +55,14 @@ def test_odd_texts(spark):
     assert phrases.collocations(docs.limit(0)).collect() == []
 
 
+def test_each_phrase_is_held_once(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "COUNTED_BYTES", 100)       # many slices, whose counts must add up before an automaton is built
+    texts = spark.createDataFrame([("en", f"one  two\tthree rare{i}. one two") for i in range(40)], "lang string, text string").repartition(4)
+    automata, _ = phrases.phrase_counts(texts, 3, 10)
+    held = [item for row in automata.collect() for item in Counts.of_parts(row[2:]).items()]
+    assert sorted(held) == [(b"", 240), (b"one", 80), (b"one two", 80), (b"one two three", 40), (b"three", 40), (b"two", 80), (b"two three", 40)]
+
+
 @pytest.mark.parametrize("words", [[], [b""], [b"a"], [b"", b"a", b"ab", b"abc", b"b", b"bc", b"c"], [b"%d th" % i for i in range(3000)]])
 def test_automaton_holds_phrases_and_counts(words):
     items = [(w, i * 7 + 1) for i, w in enumerate(sorted(words))]
