@@ -1,9 +1,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from shopstream.llm import paragraphs, passages
-from shopstream.llm.wordhash import shingles
+from shopstream.llm.wordhash import batches_of_words, shingles
 
 
 def test_sample_documents_that_share_fifty_words_are_found(spark, data_dir):
@@ -111,3 +112,16 @@ def test_near_equal_paragraphs(spark):
     texts = spark.createDataFrame([*rows, (9000, None), (9001, "")], "id long, text string")
     got = {(r.id, r.start, r.end) for r in paragraphs.shared_paragraphs(texts).collect()}
     assert len(want) > 80 and got <= want and len(want - got) <= 2
+
+
+def test_samples_of_a_batch_are_those_of_each_text():
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices("abcdefgh", k=n)) for n in (0, 23, 24, 60, 5, 200)] + [None, "the " * 90, "the " * 90]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["id", "text"])
+    got = [row for part in passages._keys([batch]) for row in zip(*[c.to_pylist() for c in part.columns])]
+    for i, text in enumerate(texts):
+        (_, (words,)), = batches_of_words(batch.slice(i, 1), 1)
+        want = passages.sample_places(words, passages.RUN, passages.SAMPLE).tolist()
+        own = [place for at, _, place in got if at == i]
+        assert own == (want if i < 7 else [want[0], want[-1]])
+    assert [key for at, key, _ in got if at == 7] == [key for at, key, _ in got if at == 8]
