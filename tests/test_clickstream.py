@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shopstream.operators import clickstream as cs
 from shopstream.operators.stats import page_measures
+from shopstream.plans.layers import Warehouse
 from tests.conftest import rows
 
 T0 = dt.datetime(2026, 3, 2, 1, 0, 0)
@@ -141,3 +142,15 @@ def test_page_measures_count_every_page(spark):
     pages = cs.page_events(cs.valid_events(raw(spark, lines)))
     got = page_measures(pages).agg(F.sum("pv_ct"), F.sum("sv_ct"), F.sum("dur_sum")).collect()[0]
     assert tuple(got) == (3, 1, 105)
+
+
+def test_first_day_comes_from_all_events_of_a_device(spark):
+    day = 86_400_000
+    events = spark.createDataFrame([("a", 0, "1"), ("a", day, "1"), ("b", day, "1")], "mid string, ts long, is_new string")
+    later = cs.with_repaired_is_new(events.filter(F.col("ts") >= day), seen=events)
+    assert sorted((r.mid, r.is_new_sent, r.is_new) for r in later.collect()) == [("a", "1", "0"), ("b", "1", "1")]
+
+
+def test_visitor_statistics_keep_narrow_pages(spark, data_dir):
+    pages = Warehouse(spark, f"{data_dir}/sf0.001", store_shared=False).repaired_pages
+    assert not {"start", "page", "err", "displays"} & set(pages.columns)
