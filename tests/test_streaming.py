@@ -7,6 +7,7 @@ from shopstream.operators import clickstream as cs
 from shopstream.sources.archive import archive_raw_log, archive_raw_log_stream, read_archive
 from shopstream.streaming import jobs
 from shopstream.streaming.rejects import read_rejects
+from shopstream.streaming.warehouse import run_until_drained
 from tests.conftest import rows
 
 T0 = dt.datetime(2026, 3, 2, 15, 59, 59)  # 23:59:59 local: the next line lands on the next local day
@@ -69,3 +70,29 @@ def test_bucketed_dimension_state(spark, tmp_path):
     assert rows(jobs.read_dims(spark, path)) == rows(want.select("dim_table", "id", "column_name", "value", "seq"))
     # the second batch rewrote only the parts it touched
     assert len(os.listdir(tmp_path / "dims" / "version=000000000001" / "dim_table=d")) == 1
+
+
+def test_dimension_state_has_one_file_for_each_part(spark, tmp_path):
+    changes = spark.range(0, 400, 1, 8).selectExpr("'d' dim_table", "cast(id as string) id", "'a' column_name", "'v' value", "id seq")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")    # several tasks, as on large input
+    try:
+        jobs.upsert_dim_state(spark, str(tmp_path / "dims"), changes, 0, buckets=8)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    parts = list((tmp_path / "dims" / "version=000000000000" / "dim_table=d").glob("bucket=*"))
+    assert len(parts) == 8
+    assert all(len(list(p.glob("*.parquet"))) == 1 for p in parts)
+
+
+def test_bounce_stream_equals_batch_at_the_limit(spark, tmp_path):
+    # gaps of 4999, 5000 and 5001 ms, an equal time, and a marker that closes the last sessions
+    pages = [("a", 0, ""), ("a", 4999, None), ("a", 9999, ""), ("a", 15000, "home"), ("b", 7000, None), ("b", 7000, "home"),
+             ("c", 100, None), ("c", 5100, None), ("z", 10**12, "home")]
+    df = spark.createDataFrame([(m, T0, f"{i}", t, last, "home", "1", "v", "c", "r") for i, (m, t, last) in enumerate(pages)],
+                               "mid string, received_at timestamp, line string, ts bigint, last_page_id string, page_id string, "
+                               "is_new string, vc string, ch string, ar string").withColumn("stream", F.lit("page"))
+    df.coalesce(1).write.parquet(str(tmp_path / "in"))
+    run_until_drained(lambda: jobs.bounces(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")))
+    got = rows(spark.read.parquet(str(tmp_path / "out")), "mid", "ts", "line", "is_new", "vc")
+    assert got == rows(cs.bounces(df), "mid", "ts", "line", "is_new", "vc")
+    assert [r[:2] for r in got] == [("a", 4999), ("a", 9999), ("c", 100), ("c", 5100)]
