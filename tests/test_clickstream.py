@@ -154,3 +154,25 @@ def test_first_day_comes_from_all_events_of_a_device(spark):
 def test_visitor_statistics_keep_narrow_pages(spark, data_dir):
     pages = Warehouse(spark, f"{data_dir}/sf0.001", store_shared=False).repaired_pages
     assert not {"start", "page", "err", "displays"} & set(pages.columns)
+
+
+def _visit_pages(spark):
+    cols = "mid string, ts bigint, received_at timestamp, line string, is_new string, last_page_id string, page_id string"
+    at = dt.datetime(2026, 3, 2)
+    return spark.createDataFrame([(f"m{i % 7}", i * 2500, at, str(i), "1", None if i % 3 else "home", "home") for i in range(200)], cols)
+
+
+def test_repair_of_new_flag_does_not_sort_whole_events(spark, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")    # as with more devices than can be broadcast
+    try:
+        cs.with_repaired_is_new(_visit_pages(spark)).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_bounces_are_the_same_however_pages_are_dealt(spark):
+    pages = _visit_pages(spark)
+    few, many = cs.bounces(pages), cs.bounces(pages, parts=13)
+    assert rows(many, "mid", "ts", "line") == rows(few, "mid", "ts", "line") != []
