@@ -132,7 +132,7 @@ def search_phrases(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_unique_visits(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root, store_shared=False).unique_visits.select("mid", "visit_date", "ts", "page_id", "is_new", "vc", "ch", "ar")
+    return Warehouse(spark, root).unique_visits.select("mid", "visit_date", "ts", "page_id", "is_new", "vc", "ch", "ar")
 
 
 def first_seen_visits(spark: SparkSession, root: str) -> DataFrame:
@@ -145,7 +145,7 @@ def first_seen_visits_filter(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_jump_detail(spark: SparkSession, root: str, within_ms: int = 5000) -> DataFrame:
-    return Warehouse(spark, root, store_shared=False).bounce_rows(within_ms).select("mid", "ts", "page_id", "is_new")
+    return Warehouse(spark, root).bounce_rows(within_ms).select("mid", "ts", "page_id", "is_new")
 
 
 def approx_daily_uv(spark: SparkSession, root: str, lg_config_k: int = 14) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shopstream.operators import clickstream as cs
 from shopstream.operators.stats import page_measures
+from shopstream.plans import layers
 from shopstream.plans.layers import Warehouse
 from tests.conftest import rows
 
@@ -176,3 +177,16 @@ def test_bounces_are_the_same_however_pages_are_dealt(spark):
     pages = _visit_pages(spark)
     few, many = cs.bounces(pages), cs.bounces(pages, parts=13)
     assert rows(many, "mid", "ts", "line") == rows(few, "mid", "ts", "line") != []
+
+
+def test_first_visits_are_the_same_however_pages_are_dealt(spark):
+    entries = _visit_pages(spark).select("*", *[F.lit("x").alias(c) for c in ("vc", "ch", "ar", "uid")], F.lit(1).alias("during_time"))
+    entries = entries.unionByName(entries.withColumn("ts", F.col("ts") + 86_400_000))
+    few, many = cs.daily_unique_visits(entries), cs.daily_unique_visits(entries, parts=13)
+    assert rows(many) == rows(few) and len(rows(few)) == 14
+
+
+def test_first_visits_get_more_tasks_as_the_log_grows(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(layers, "PAGES_PER_TASK", 10)
+    w = Warehouse(spark, f"{data_dir}/sf0.001")
+    assert w.unique_visits.rdd.getNumPartitions() > w.repaired_pages.count() // 10
