@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from shopstream.llm import paragraphs, passages
+from shopstream.llm import components, paragraphs, passages
 from shopstream.llm.wordhash import batches_of_words, shingles
 
 
@@ -125,3 +125,18 @@ def test_samples_of_a_batch_are_those_of_each_text():
         own = [place for at, _, place in got if at == i]
         assert own == (want if i < 7 else [want[0], want[-1]])
     assert [key for at, key, _ in got if at == 7] == [key for at, key, _ in got if at == 8]
+
+
+def test_band_keys_of_sets_laid_end_to_end_are_those_of_each_set():
+    values = np.random.default_rng(6).integers(0, 2**63, 300, dtype=np.uint64)
+    starts, ends = np.array([0, 40, 120]), np.array([36, 120, 300])
+    each = [paragraphs.band_keys(values[a:b], np.array([0]), np.array([b - a]))[0] for a, b in zip(starts, ends)]
+    assert (paragraphs.band_keys(values, starts, ends) == np.stack(each)).all()
+
+
+def test_components_end_as_soon_as_all_links_lead_to_the_first_node(spark, monkeypatch):
+    tables, stored = [], components.stored
+    monkeypatch.setattr(components, "stored", lambda df, name: tables.append(name) or stored(df, name))
+    links = spark.createDataFrame([(0, i) for i in range(1, 6)] + [(7, 8)], "a long, b long")
+    assert {tuple(r) for r in components.components(links).collect()} == {*((i, 0) for i in range(6)), (7, 7), (8, 7)}
+    assert len(tables) == 3         # the links and the two steps of one round
