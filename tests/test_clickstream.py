@@ -190,3 +190,28 @@ def test_first_visits_get_more_tasks_as_the_log_grows(spark, data_dir, monkeypat
     monkeypatch.setattr(layers, "PAGES_PER_TASK", 10)
     w = Warehouse(spark, f"{data_dir}/sf0.001")
     assert w.unique_visits.rdd.getNumPartitions() > w.repaired_pages.count() // 10
+
+
+def test_new_flag_is_the_same_however_events_are_dealt(spark, data_dir):
+    events = cs.valid_events(spark.read.parquet(f"{data_dir}/sf0.001/app_log.parquet"))
+    few, many = cs.with_repaired_is_new(events), cs.with_repaired_is_new(events, parts=13)
+    assert many.columns == few.columns
+    cols = ["mid", "ts", "line", "event_date", "is_new_sent", "is_new"]
+    assert rows(many, *cols) == rows(few, *cols) != []
+
+
+def test_stored_pages_of_a_busy_device_lie_in_many_partitions(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(layers, "PAGES_PER_TASK", 10)
+    busy = Warehouse(spark, f"{data_dir}/sf0.001").repaired_pages.filter(F.col("mid") == "mid_1")
+    parts = [r["count"] for r in busy.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(parts) > 5 and max(parts) < sum(parts) / 2
+
+
+def test_pages_get_larger_tasks_before_more_partitions_than_a_direct_shuffle_takes(spark, data_dir, monkeypatch):
+    w = Warehouse(spark, f"{data_dir}/sf0.001")
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/app_log.parquet").count()
+    for pages, most, expected in ((lines, lines, 2), (1, lines, 7), (1, 10, lines // 10 + 1)):
+        for name, value in (("PAGES_PER_TASK", pages), ("MOST_PAGES_PER_TASK", most), ("DIRECT_PARTS", 7)):
+            monkeypatch.setattr(layers, name, value)
+        w.__dict__.pop("page_parts", None)
+        assert w.page_parts == expected
